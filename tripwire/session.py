@@ -15,13 +15,14 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs depend on to an existing session."""
     for key, value in SESSION_CONF.items():
-        if key == "spark.ui.enabled":
+        if key in ("spark.ui.enabled", "spark.ui.showConsoleProgress"):
             continue
         spark.conf.set(key, value)
     return spark
