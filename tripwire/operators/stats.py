@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tagging import tag_events, window_geometry
@@ -40,21 +40,58 @@ def rule_grids(spark: SparkSession, rules: list[dict], slide_ms: int | None = No
     return grid, class_grid, classes
 
 
-def slot_partials(events: DataFrame, rules: list[dict], classes: list[tuple[int, int, int]],
-                  slide_ms: int | None = None) -> DataFrame:
-    """One aggregation of all tagged events into per-slot partials (map-side combined)."""
-    slots = {r["rule_id"]: window_geometry(r["range_seconds"] * 1000, slide_ms)[2] for r in rules}
-    tagged = tag_events(events, rules, keep=("event_ts",), spine_slots=[c[2] for c in classes], slot_ms=slots)
-    ms = F.unix_millis("event_ts")
-    slot = F.floor(ms / F.col("slot_ms")).cast("bigint") * F.col("slot_ms")
-    return tagged.groupBy("rule_id", "spine_class", "group_key", "member", slot.alias("_slot")).agg(
+def _partial_aggs():
+    return [
         F.count(F.lit(1)).alias("cnt"),
         F.count("measure").alias("n"),
         F.sum("measure").alias("total"),
         F.min("measure").alias("lo"),
         F.max("measure").alias("hi"),
         F.sum(F.col("matched").cast("int")).alias("matches"),
-    )
+    ]
+
+
+def _late(lateness_ms: int) -> Column:
+    """A tagged event arrived after some window holding it had closed (ingest later than window end + lateness)."""
+    return (F.unix_millis("ingest_ts") - F.lit(lateness_ms)) > F.unix_millis("event_ts")
+
+
+def _tagged(events: DataFrame, rules: list[dict], classes, slide_ms: int | None) -> DataFrame:
+    slots = {r["rule_id"]: window_geometry(r["range_seconds"] * 1000, slide_ms)[2] for r in rules}
+    keep = ("event_ts", "ingest_ts") if "ingest_ts" in events.columns else ("event_ts",)
+    return tag_events(events, rules, keep=keep, spine_slots=[c[2] for c in classes], slot_ms=slots)
+
+
+def slot_partials(events: DataFrame, rules: list[dict], classes: list[tuple[int, int, int]],
+                  slide_ms: int | None = None, lateness_ms: int | None = None) -> DataFrame:
+    """One aggregation of all tagged events into per-slot partials (map-side combined).
+
+    With a lateness bound, rule tags of late events are left out here (see ``late_partials``);
+    spine tags always count, since the spine is made of every decoded event.
+    """
+    tagged = _tagged(events, rules, classes, slide_ms)
+    if lateness_ms is not None:
+        tagged = tagged.where(F.col("rule_id").isNull() | ~F.coalesce(_late(lateness_ms), F.lit(False)))
+    ms = F.unix_millis("event_ts")
+    slot = F.floor(ms / F.col("slot_ms")).cast("bigint") * F.col("slot_ms")
+    return tagged.groupBy("rule_id", "spine_class", "group_key", "member", slot.alias("_slot")).agg(*_partial_aggs())
+
+
+def late_partials(events: DataFrame, rules: list[dict], grid: DataFrame, lateness_ms: int,
+                  slide_ms: int | None = None) -> DataFrame:
+    """Partials of late events per window they still count in.
+
+    A late event with arrival ``a = ingest - lateness`` counts only in windows that
+    start after ``a - W`` and at or before its event time, so it is listed once per such
+    window: at most ``W / L`` windows, and none once it is later than a whole window.
+    """
+    tagged = _tagged(events, rules, [], slide_ms).where(_late(lateness_ms)).join(
+        F.broadcast(grid.select("rule_id", "_W", "_L")), "rule_id")
+    t, a = F.unix_millis("event_ts"), F.unix_millis("ingest_ts") - F.lit(lateness_ms)
+    k_lo = F.floor((a - F.col("_W")) / F.col("_L")).cast("bigint") + 1
+    k_hi = F.floor(t / F.col("_L")).cast("bigint")
+    spread = tagged.where(k_hi >= k_lo).withColumn("_k", F.explode(F.sequence(k_lo, k_hi)))
+    return spread.groupBy("rule_id", "group_key", "member", "_W", "_L", "_k").agg(*_partial_aggs())
 
 
 @dataclass
@@ -73,9 +110,21 @@ class WindowStats:
         return [r["rule_id"] for r in self.rules if r["stats_type"] in types]
 
 
-def window_stats(spark: SparkSession, events: DataFrame, rules: list[dict], slide_ms: int | None = None) -> WindowStats:
+def _merge_in(values: DataFrame, extra: DataFrame, keys: list[str], aggs: dict[str, str]) -> DataFrame:
+    cols = keys + ["_W", "_L", "_k"] + list(aggs)
+    both = values.select(*cols).unionByName(extra.select(*cols))
+    return both.groupBy(*keys, "_W", "_L", "_k").agg(*[getattr(F, how)(n).alias(n) for n, how in aggs.items()])
+
+
+def window_stats(spark: SparkSession, events: DataFrame, rules: list[dict], slide_ms: int | None = None,
+                 lateness_ms: int | None = None) -> WindowStats:
+    """Window statistics of ``rules`` over ``events``.
+
+    With ``lateness_ms``, an event counts in a window only if it arrived (``ingest_ts``)
+    before the window's end plus the lateness, as a live evaluation would have seen it.
+    """
     grid, class_grid, classes = rule_grids(spark, rules, slide_ms)
-    partials = slot_partials(events, rules, classes, slide_ms)
+    partials = slot_partials(events, rules, classes, slide_ms, lateness_ms)
     rule_grid = F.broadcast(grid.select("rule_id", "_W", "_L"))
 
     spine_slots = (partials.where(F.col("spine_class").isNotNull())
@@ -102,6 +151,25 @@ def window_stats(spark: SparkSession, events: DataFrame, rules: list[dict], slid
                     .select("rule_id", "member", F.col("_slot").alias("_u")).join(rule_grid, "rule_id"))
     member_ranges = spine_ranges(member_slots, ["rule_id", "member"])
     distincts = member_window_counts(member_ranges, spine.where(F.col("rule_id").isin(distinct_ids)), ["rule_id"])
+
+    if lateness_ms is not None:
+        late = late_partials(events, rules, grid, lateness_ms, slide_ms)
+        late_rules = late.groupBy("rule_id", "_W", "_L", "_k").agg(
+            *[getattr(F, how)(name).alias(name) for name, how in PARTIAL_VALUES.items()])
+        values = _merge_in(values, late_rules, ["rule_id"], PARTIAL_VALUES)
+        late_groups = late.where(F.col("rule_id").isin(group_ids)).groupBy("rule_id", "group_key", "_W", "_L", "_k") \
+            .agg(F.sum("cnt").alias("cnt"))
+        groups = _merge_in(groups, late_groups, ["rule_id", "group_key"], {"cnt": "sum"})
+        # Late members add to a window only when no on-time occurrence of the member already covers it.
+        late_members = late.where(F.col("rule_id").isin(distinct_ids) & F.col("member").isNotNull()).select(
+            "rule_id", "member", "_W", "_L", "_k").distinct()
+        late_members = late_members.withColumn("_blk", F.floor(F.col("_k") * F.col("_L") / F.col("_W")).cast("bigint"))
+        covered = late_members.join(
+            member_ranges.select("rule_id", "member", "_blk", "_lo", "_hi"), ["rule_id", "member", "_blk"]
+        ).where(F.col("_k").between(F.col("_lo"), F.col("_hi"))).select("rule_id", "member", "_k")
+        extra = late_members.join(covered, ["rule_id", "member", "_k"], "left_anti").groupBy(
+            "rule_id", "_W", "_L", "_k").agg(F.count(F.lit(1)).alias("distinct"))
+        distincts = _merge_in(distincts, extra, ["rule_id"], {"distinct": "sum"})
     return WindowStats(rules, grid, partials, spine, values, groups, distincts)
 
 
