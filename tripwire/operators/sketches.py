@@ -22,12 +22,13 @@ def window_sketches(slots: DataFrame, queries: DataFrame, keys: list[str]) -> Da
                         F.lit(0).alias("_q"), F.lit(None).cast("bigint").alias("_k"),
                         F.lit(None).cast("bigint").alias("_L"), "sk")
     start = F.col("_k") * F.col("_L")
-    tail = queries.select(*keys, "_W", start.alias("_u"), block_of(start, F.col("_W")).alias("_blk"),
-                          F.lit(1).alias("_q"), "_k", "_L", F.lit(None).cast("binary").alias("sk"))
-    head = queries.select(*keys, "_W", (start + F.col("_W")).alias("_u"),
-                          (block_of(start, F.col("_W")) + 1).alias("_blk"), F.lit(2).alias("_q"), "_k", "_L",
-                          F.lit(None).cast("binary").alias("sk"))
-    rows = data.unionByName(tail).unionByName(head)
+    asks = F.array(
+        F.struct(start.alias("_u"), block_of(start, F.col("_W")).alias("_blk"), F.lit(1).alias("_q")),
+        F.struct((start + F.col("_W")).alias("_u"), (block_of(start, F.col("_W")) + 1).alias("_blk"),
+                 F.lit(2).alias("_q")))
+    questions = queries.select(*keys, "_W", "_L", "_k", F.inline(asks)).select(
+        *keys, "_W", "_u", "_blk", "_q", "_k", "_L", F.lit(None).cast("binary").alias("sk"))
+    rows = data.unionByName(questions)
     part = keys + ["_W", "_blk"]
     suffix = Window.partitionBy(*part).orderBy(F.col("_u").desc(), F.col("_q").asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

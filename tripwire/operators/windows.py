@@ -52,10 +52,12 @@ def spine_ranges(slots: DataFrame, keys: list[str], bounds: tuple[str, str] | No
     carry = keys + GRID + (list(bounds) if bounds else [])
     per_block = slots.groupBy(*carry, block_of(F.col("_u"), F.col("_W")).alias("_b")).agg(
         F.max("_u").alias("_last"), F.min("_u").alias("_first"))
-    own = per_block.select(*carry, F.col("_b").alias("_blk"), "_last", F.lit(None).cast("bigint").alias("_first"))
-    prev = per_block.select(*carry, (F.col("_b") - 1).alias("_blk"), F.lit(None).cast("bigint").alias("_last"),
-                            "_first")
-    merged = own.unionByName(prev).groupBy(*carry, "_blk").agg(F.max("_last").alias("A"), F.min("_first").alias("B"))
+    # A block's last slot bounds windows starting in the block; its first slot, windows starting in the block before.
+    marks = F.array(
+        F.struct(F.col("_b").alias("_blk"), F.col("_last").alias("A"), F.lit(None).cast("bigint").alias("B")),
+        F.struct((F.col("_b") - 1).alias("_blk"), F.lit(None).cast("bigint").alias("A"), F.col("_first").alias("B")))
+    merged = per_block.select(*carry, F.inline(marks)).groupBy(*carry, "_blk").agg(
+        F.max("A").alias("A"), F.min("B").alias("B"))
     w, l_, b = F.col("_W"), F.col("_L"), F.col("_blk")
     k_first = ceil_div(b * w, l_)
     k_last = ceil_div((b + 1) * w, l_) - 1
@@ -95,12 +97,15 @@ def window_values(slots: DataFrame, queries: DataFrame, keys: list[str], values:
                         block_of(F.col("_u"), F.col("_W")).alias("_blk"), F.lit(0).alias("_q"),
                         F.lit(None).cast("bigint").alias("_k"), *names)
     start = F.col("_k") * F.col("_L")
+    # Each queried window asks its start block for a suffix and the next block for a prefix.
+    asks = F.array(
+        F.struct(start.alias("_u"), block_of(start, F.col("_W")).alias("_blk"), F.lit(1).alias("_q")),
+        F.struct((start + F.col("_W")).alias("_u"), (block_of(start, F.col("_W")) + 1).alias("_blk"),
+                 F.lit(2).alias("_q")))
     nulls = [F.lit(None).cast(slots.schema[n].dataType).alias(n) for n in names]
-    tail = queries.select(*keys, "_W", "_L", start.alias("_u"), block_of(start, F.col("_W")).alias("_blk"),
-                          F.lit(1).alias("_q"), "_k", *nulls)
-    head = queries.select(*keys, "_W", "_L", (start + F.col("_W")).alias("_u"),
-                          (block_of(start, F.col("_W")) + 1).alias("_blk"), F.lit(2).alias("_q"), "_k", *nulls)
-    rows = data.unionByName(tail).unionByName(head)
+    questions = queries.select(*keys, "_W", "_L", "_k", F.inline(asks)).select(
+        *keys, "_W", "_L", "_u", "_blk", "_q", "_k", *nulls)
+    rows = data.unionByName(questions)
     part = keys + ["_W", "_blk"]
     # Suffix: slots at or after the window start (data sorts before a query at the same position).
     suffix = Window.partitionBy(*part).orderBy(F.col("_u").desc(), F.col("_q").asc()).rowsBetween(
@@ -123,8 +128,9 @@ def member_window_counts(member_ranges: DataFrame, queries: DataFrame, keys: lis
     each range lies inside one block, so a running sum of +1/-1 marks per (key, block)
     counts the members covering a window.
     """
-    marks = member_ranges.select(*keys, *GRID, "_blk", F.col("_lo").alias("_k"), F.lit(1).alias("_d")).unionByName(
-        member_ranges.select(*keys, *GRID, "_blk", (F.col("_hi") + 1).alias("_k"), F.lit(-1).alias("_d")))
+    ends = F.array(F.struct(F.col("_lo").alias("_k"), F.lit(1).alias("_d")),
+                   F.struct((F.col("_hi") + 1).alias("_k"), F.lit(-1).alias("_d")))
+    marks = member_ranges.select(*keys, *GRID, "_blk", F.inline(ends))
     marks = marks.groupBy(*keys, *GRID, "_blk", "_k").agg(F.sum("_d").alias("_d")).withColumn("_q", F.lit(0))
     asks = queries.select(*keys, *GRID, block_of(F.col("_k") * F.col("_L"), F.col("_W")).alias("_blk"), "_k",
                           F.lit(None).cast("bigint").alias("_d"), F.lit(1).alias("_q"))

@@ -12,6 +12,9 @@ from ..sources.rules import RuleSet, load_rules
 from ..sources.tables import read_table
 
 
+_RULE_SETS: dict[tuple[str, str], RuleSet] = {}
+
+
 class Inputs:
     """Lazily read tables of one folder; every plan derives its work from these."""
 
@@ -24,7 +27,11 @@ class Inputs:
 
     @cached_property
     def rules(self) -> RuleSet:
-        return load_rules(self.spark, self.table("alert_rules"))
+        """The validated rule set; loaded once per session and folder, as a running job loads it at start."""
+        key = (self.spark.sparkContext.applicationId, self.folder)
+        if key not in _RULE_SETS:
+            _RULE_SETS[key] = load_rules(self.spark, self.table("alert_rules"))
+        return _RULE_SETS[key]
 
     @cached_property
     def records(self) -> DataFrame:

@@ -1,8 +1,8 @@
 """Decode raw stream records into typed events, and set aside what cannot be decoded.
 
-A record's payload is one JSON object.  It is parsed once into a VARIANT and
-the declared event fields are read from it by name (case-sensitively), so no
-record ever fails the job: records that are not a JSON object, or whose
+A record's payload is one JSON object.  It is read once with a declared schema
+(every leaf as text), and the event fields are typed from it by name
+(case-sensitively), so no record ever fails the job: records that are not a JSON object, or whose
 ``createdTime`` is not an integer as text, come back as rejects with a reason.
 """
 
@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DoubleType,
+    MapType,
     IntegerType,
     LongType,
     StringType,
@@ -67,55 +69,62 @@ EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
 DATETIME_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "string")
+# Declared payload schema: every leaf is read as text (a JSON number keeps its digits).
+PAYLOAD_SCHEMA = StructType(
+    [StructField(n, StringType()) for n in
+     ["createdTime", "owner", "tableName", "operationType", "rowid", "columnNum", "scn", "seqid", "tranid", "opTs",
+      "loaderTime", "name", "IP", "MAC", "sex"]]
+    + [StructField("afterColumnList", ArrayType(MapType(StringType(), StringType()))),
+       StructField("_corrupt", StringType())]
+)
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 
 def _integer(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
-def _images(v: Column) -> Column:
-    arr = F.try_variant_get(v, "$.afterColumnList", "array<map<string,string>>")
+def _images(arr: Column) -> Column:
     sorted_maps = F.transform(arr, lambda m: F.map_from_entries(F.array_sort(F.map_entries(m))))
     return F.coalesce(F.to_json(sorted_maps), F.lit("[]"))
 
 
 def parse_payload(records: DataFrame, text_col: str = "payload") -> DataFrame:
-    """Add ``_v`` (parsed VARIANT), ``_ct`` (createdTime text) and ``_reason`` (null when decodable)."""
+    """Add ``_j`` (the payload read with the declared schema), ``_ct_ms`` and ``_reason`` (null when decodable).
+
+    The payload is parsed once: later columns refer to ``_j`` through a generator, so
+    filters on ``_reason`` are not rewritten into a second parse.
+    """
     text = F.col(text_col)
-    v = F.try_parse_json(text)
-    with_v = records.withColumn("_v", v)
-    ct = _field(F.col("_v"), "createdTime")
-    ct_ms = _integer(ct)
-    is_object = F.col("_v").isNotNull() & F.ltrim(text).startswith("{")
-    reason = (
-        F.when(~is_object | text.isNull(), F.lit("bad_json"))
-        .when(ct_ms.isNull(), F.lit("bad_time"))
-    )
-    return with_v.withColumn("_ct_ms", ct_ms).withColumn("_reason", reason)
-
-
-def event_columns(v: Column, ct_ms: Column) -> list[Column]:
+    parsed = records.withColumn("_j", F.from_json(text, PAYLOAD_SCHEMA, _JSON_OPTIONS))
+    parsed = parsed.select(*records.columns, F.inline(F.array(F.struct(F.col("_j").alias("_j")))))
+    ct_ms = _integer(F.col("_j.createdTime"))
+    is_object = text.isNotNull() & F.ltrim(text).startswith("{") & F.col("_j").isNotNull() \
+        & F.col("_j._corrupt").isNull()
+    reason = F.when(~is_object, F.lit("bad_json")).when(ct_ms.isNull(), F.lit("bad_time"))
+    return parsed.withColumn("_ct_ms", ct_ms).withColumn("_reason", reason)
+
+
+def event_columns(j: Column, ct_ms: Column) -> list[Column]:
     """Typed event columns read from a parsed payload (everything but the record's own ids)."""
     cols = [F.timestamp_millis(ct_ms).alias("event_ts")]
     for name in ["owner", "tableName", "operationType", "rowid"]:
-        cols.append(_field(v, name).alias(name))
-    cols.append(finite_or_null(decimal_text_to_double(_field(v, "columnNum"))).alias("columnNum"))
+        cols.append(j[name].alias(name))
+    cols.append(finite_or_null(decimal_text_to_double(j["columnNum"])).alias("columnNum"))
     for name in ["scn", "seqid", "tranid"]:
-        cols.append(_integer(_field(v, name)).alias(name))
+        cols.append(_integer(j[name]).alias(name))
     for name in ["opTs", "loaderTime"]:
-        cols.append(F.try_to_timestamp(_field(v, name), F.lit(DATETIME_TEXT)).alias(name))
+        cols.append(F.try_to_timestamp(j[name], F.lit(DATETIME_TEXT)).alias(name))
     for name in ["name", "IP", "MAC", "sex"]:
-        cols.append(_field(v, name).alias(name))
-    cols.append(_images(v).alias("images"))
+        cols.append(j[name].alias(name))
+    cols.append(_images(j["afterColumnList"]).alias("images"))
     return cols
 
 
 def decode_events(records: DataFrame) -> DataFrame:
     """Typed events, one per decodable record; redelivered records stay (no deduplication)."""
     parsed = parse_payload(records).where(F.col("_reason").isNull())
-    typed = event_columns(F.col("_v"), F.col("_ct_ms"))
+    typed = event_columns(F.col("_j"), F.col("_ct_ms"))
     return parsed.select("msg_id", typed[0], "ingest_ts", "topic", *typed[1:])
 
 

@@ -143,11 +143,11 @@ def normalized_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def filter_error(spark: SparkSession, text: str | None) -> str | None:
+def filter_error(spark: SparkSession, text: str | None, probe: DataFrame | None = None) -> str | None:
     """Why a filter cannot be used (None when Spark analyzes it as a boolean predicate)."""
     if is_blank(text):
         return None
-    probe = spark.createDataFrame([], EVENT_SCHEMA)
+    probe = probe if probe is not None else spark.createDataFrame([], EVENT_SCHEMA)
     try:
         probe.where(F.expr(prepare_predicate(text, EVENT_SCHEMA))).schema
     except Exception as exc:  # any analysis failure rejects the rule, never the job
@@ -172,7 +172,8 @@ def load_rules(spark: SparkSession, raw: DataFrame) -> RuleSet:
     """Normalize, validate and de-duplicate the rule lines (the latest valid line of an id wins)."""
     lines = normalized_lines(raw)
     candidates = [r.asDict() for r in lines.where(F.col("error").isNull()).select("rule_line", "filter_info").collect()]
-    bad = [(r["rule_line"], filter_error(spark, r["filter_info"])) for r in candidates]
+    probe = spark.createDataFrame([], EVENT_SCHEMA)
+    bad = [(r["rule_line"], filter_error(spark, r["filter_info"], probe)) for r in candidates]
     bad = [b for b in bad if b[1] is not None]
     bad_df = spark.createDataFrame(bad, "rule_line bigint, filter_error string")
     checked = (
