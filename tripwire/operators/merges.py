@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from .windows import explode_ranges, member_window_counts, spine_ranges, window_values
 
 MINUTE_MS = 60_000
-CELL_VALUES = {"n": "sum", "n_total": "sum", "total": "sum", "lo": "min", "n_lo": "sum", "hi": "max", "n_hi": "sum"}
+CELL_VALUES = {"n": "sum", "n_total": "sum", "c_total": "sum", "total": "sum", "lo": "min", "n_lo": "sum", "hi": "max",
+               "n_hi": "sum"}
 
 
 @dataclass
@@ -59,7 +60,7 @@ def as_of_column():
 @dataclass
 class Merged:
     grid: DataFrame
-    values: DataFrame     # rule_id, _k, as_of, n, n_total, total, lo, n_lo, hi, n_hi (every grid point)
+    values: DataFrame     # rule_id, _k, as_of, n, n_total, c_total, total, lo, n_lo, hi, n_hi (every grid point)
     groups: DataFrame     # rule_id, group_key, _k, as_of, n (points whose range holds a cell of the group)
     distincts: DataFrame  # rule_id, _k, as_of, distinct (every grid point)
 
@@ -78,7 +79,8 @@ def merge_cells(spark: SparkSession, cells: DataFrame, members: DataFrame | None
         "_u", F.unix_millis("bucket") - F.col("_off"))
     slots = shifted.select(
         "rule_id", "_W", "_u", F.col("n").alias("n"),
-        F.when(F.col("total").isNotNull(), F.col("n")).alias("n_total"), "total",
+        F.when(F.col("total").isNotNull(), F.col("n")).alias("n_total"),
+        F.when(F.col("total").isNotNull(), 1).alias("c_total"), "total",
         "lo", F.when(F.col("lo").isNotNull(), 1).alias("n_lo"),
         "hi", F.when(F.col("hi").isNotNull(), 1).alias("n_hi"))
     slots = slots.groupBy("rule_id", "_W", "_u").agg(

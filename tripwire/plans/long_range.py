@@ -126,7 +126,7 @@ def merge_values(m: Merged, stats_type: str) -> DataFrame:
     if stats_type in ("count", "value_count"):
         return v.select("rule_id", "as_of", F.coalesce("n", F.lit(0)).cast("double").alias("final_value"))
     if stats_type == "sum":
-        return v.where(F.col("n_total") > 0).select("rule_id", "as_of", F.col("total").alias("final_value"))
+        return v.where(F.col("c_total") > 0).select("rule_id", "as_of", F.col("total").alias("final_value"))
     if stats_type in ("avg", "baseline"):
         return v.where(F.col("n_total") > 0).select(
             "rule_id", "as_of", (F.col("total") / F.col("n_total")).alias("final_value"))

@@ -68,8 +68,9 @@ def rollup_distinct(spark: SparkSession, folder: str) -> DataFrame:
 
 def rollup_group(spark: SparkSession, folder: str) -> DataFrame:
     """Per-minute counts of each group of group-count rules."""
-    p, rules = _partials(Inputs(spark, folder), ("group_count",))
-    return group_cells(p, rules).select(*CELL_OUT)
+    inp = Inputs(spark, folder)
+    rules = inp.rules_of("group_count")
+    return group_cells(minute_partials(inp.events, rules), rules, any_unit=True).select(*CELL_OUT)
 
 
 def rollup_daily(spark: SparkSession, folder: str, end_day: str = COMPACTION_END,

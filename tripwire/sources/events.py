@@ -136,5 +136,5 @@ def decode_rejects(records: DataFrame) -> DataFrame:
 
 def clean_line(line: Column) -> Column:
     """Remove a leading byte-order mark and a trailing carriage return, nothing else."""
-    no_bom = F.regexp_replace(line, "^﻿", "")
-    return F.regexp_replace(no_bom, "\r$", "")
+    no_bom = F.regexp_replace(line, "^\\x{FEFF}", "")
+    return F.regexp_replace(no_bom, "\\r\\z", "")
