@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .tagging import tag_events, window_geometry
 from .windows import explode_ranges, member_window_counts, spine_ranges, window_bounds, window_values
 
@@ -125,9 +125,9 @@ def window_stats(spark: SparkSession, events: DataFrame, rules: list[dict], slid
     before the window's end plus the lateness, as a live evaluation would have seen it.
     """
     grid, class_grid, classes = rule_grids(spark, rules, slide_ms)
-    # Every statistic reads the slot partials; keep them (memory, spilling to disk) so events are
-    # decoded, tagged and aggregated once.  Lost blocks are recomputed from the lineage.
-    partials = slot_partials(events, rules, classes, slide_ms, lateness_ms).persist(StorageLevel.MEMORY_AND_DISK)
+    # Every statistic reads the slot partials: compute them once into the checkpoint folder, so
+    # events are decoded, tagged and aggregated once whatever the number of branches.
+    partials = materialize(slot_partials(events, rules, classes, slide_ms, lateness_ms))
     rule_grid = F.broadcast(grid.select("rule_id", "_W", "_L"))
 
     spine_slots = (partials.where(F.col("spine_class").isNotNull())

@@ -7,7 +7,9 @@ handles skewed join keys by splitting hot partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,13 +18,14 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs depend on to an existing session."""
     for key, value in SESSION_CONF.items():
-        if key in ("spark.ui.enabled", "spark.ui.showConsoleProgress"):
+        if key in ("spark.ui.enabled", "spark.ui.showConsoleProgress", "spark.cleaner.referenceTracking.cleanCheckpoints"):
             continue
         spark.conf.set(key, value)
     return spark
@@ -37,9 +40,29 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return configure(builder.getOrCreate())
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
+def state_root(spark: SparkSession) -> str:
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+
+    Only a local-mode session without that setting gets a temporary folder of its own.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="tripwire-state-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        return root
+    raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and read it from there.
+
+    Used for intermediate results that several branches of a plan read: they are
+    computed once, lineage is cut, and a lost executor costs a re-read, not a recompute.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{state_root(spark)}/rdd")
+    return df.checkpoint(eager=True)

@@ -10,13 +10,23 @@ from ..sources.events import RECORD_SCHEMA
 LANDED_SCHEMA = "file_name string, line_no int, line string"
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (``<name>.parquet`` or files in it)."""
+    """Stream table ``name`` of ``folder``: the files of a ``<name>.parquet`` folder as they arrive,
+    or a single ``<name>.parquet`` file."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder) if not folder.endswith(name) \
-        else reader.parquet(folder)
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def record_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:

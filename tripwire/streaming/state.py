@@ -1,27 +1,18 @@
 """Where streaming jobs keep checkpoints and sinks.
 
 Jobs take explicit folders.  When a caller gives none, a fresh subfolder of
-the session's checkpoint folder (``spark.checkpoint.dir``) is used; only a
-local-mode session without that setting gets a temporary folder of its own.
+the session's checkpoint folder (``spark.checkpoint.dir``) is used.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from ..session import state_root
 
-def state_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="tripwire-state-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
-    raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+__all__ = ["job_folder", "state_root"]
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
