@@ -205,16 +205,42 @@ def statistic(ws: WindowStats, stats_type: str) -> DataFrame:
 
 
 THRESHOLD_STATS = ["count", "sum", "avg", "min", "max", "distinct", "value_count", "group_count"]
+SCALAR_STATS = ["count", "value_count", "sum", "avg", "min", "max", "baseline"]
+
+
+def scalar_statistics(ws: WindowStats, types: list[str]) -> DataFrame:
+    """Every scalar statistic of the given types in one pass over the window values.
+
+    The statistic is chosen per row by the rule's type, so the window values are
+    computed once for all rules instead of once per type.
+    """
+    kinds = {r["rule_id"]: r["stats_type"] for r in ws.rules if r["stats_type"] in types}
+    kind = F.create_map(*[x for k, v in kinds.items() for x in (F.lit(k), F.lit(v))])[F.col("rule_id")]
+    v = ws.values.where(F.col("rule_id").isin(list(kinds))).withColumn("_kind", kind)
+    counted = F.col("_kind").isin("count", "value_count")
+    value = (F.when(F.col("_kind") == "count", F.coalesce("cnt", F.lit(0)))
+             .when(F.col("_kind") == "value_count", F.coalesce("matches", F.lit(0)))
+             .when(F.col("_kind") == "sum", F.col("total"))
+             .when(F.col("_kind").isin("avg", "baseline"), F.col("total") / F.col("n"))
+             .when(F.col("_kind") == "min", F.col("lo"))
+             .when(F.col("_kind") == "max", F.col("hi")))
+    return v.where(counted | (F.col("n") > 0)).select(
+        "rule_id", *window_bounds(), F.lit("[]").alias("group_key"), value.cast("double").alias("final_value"))
 
 
 def all_statistics(ws: WindowStats, types: list[str] | None = None) -> DataFrame:
-    """Every threshold statistic, with ``group_key`` '[]' for ungrouped rules."""
+    """Every statistic of the given types, with ``group_key`` '[]' for ungrouped rules."""
+    types = types or THRESHOLD_STATS
     frames = []
-    for t in types or THRESHOLD_STATS:
-        df = statistic(ws, t)
-        if "group_key" not in df.columns:
-            df = df.withColumn("group_key", F.lit("[]"))
-        frames.append(df.select("rule_id", "window_start", "window_end", "group_key", "final_value"))
+    scalar = [t for t in types if t in SCALAR_STATS]
+    if scalar:
+        frames.append(scalar_statistics(ws, scalar))
+    if "group_count" in types:
+        frames.append(statistic(ws, "group_count").select("rule_id", "window_start", "window_end", "group_key",
+                                                         "final_value"))
+    if "distinct" in types:
+        frames.append(statistic(ws, "distinct").withColumn("group_key", F.lit("[]")).select(
+            "rule_id", "window_start", "window_end", "group_key", "final_value"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

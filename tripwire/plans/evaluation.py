@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.predicates import has_boolean_connective, has_like, is_simple_comparison
-from ..operators.alerts import active_only, band_hits, threshold_hits, with_payload
+from ..functions.periods import previous_period
+from ..operators.alerts import active_only, band_hits, band_section, compare, threshold_hits, with_payload
 from ..operators.baselines import baseline_history as history_of
 from ..operators.baselines import pair_with_history
 from ..operators.stats import (
@@ -173,14 +174,30 @@ def baseline_band(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fired(inp: Inputs, ws: WindowStats) -> DataFrame:
-    """Every firing (rule, window, group): thresholds for statistics, bands for baselines."""
+    """Every firing (rule, window, group): thresholds for statistics, bands for baselines, in one pass.
+
+    All statistics come out of one union; baseline rows find their history with one join
+    (the history holds a row per rule and period, so adaptive execution broadcasts it).
+    """
     rules = inp.rules.table
-    hits = threshold_hits(all_statistics(ws, [t for t in THRESHOLD_STATS if ws.rule_ids(t)]), rules) \
-        .withColumn("baseline_value", F.lit(None).cast("double"))
+    types = [t for t in THRESHOLD_STATS + ["baseline"] if ws.rule_ids(t)]
+    stats = all_statistics(ws, types)
+    r = F.broadcast(rules.select("rule_id", "stats_type", "compare_type", "threshold", "baseline_range",
+                                 "baseline_min", "baseline_max", "baseline_section"))
+    joined = stats.join(r, "rule_id")
     if ws.rule_ids("baseline"):
-        bands = band_hits(_live_pairs(inp, ws), rules).withColumn("group_key", F.lit("[]")).drop("section")
-        hits = hits.unionByName(bands)
-    return hits
+        history = history_of(current_cells(inp.table("rollup_cells")), rules).select(
+            "rule_id", F.col("period_start").alias("_prev"), "baseline_value")
+        prev_start, _ = previous_period(F.col("window_start"), F.col("baseline_range"))
+        joined = joined.withColumn("_prev", F.when(F.col("stats_type") == "baseline", prev_start)).join(
+            history, ["rule_id", "_prev"], "left")
+    else:
+        joined = joined.withColumn("baseline_value", F.lit(None).cast("double"))
+    band = band_section(F.col("final_value"), F.col("baseline_value"), F.col("baseline_min"), F.col("baseline_max"))
+    fires = F.when(F.col("stats_type") == "baseline", band == F.col("baseline_section")).otherwise(
+        compare(F.col("final_value"), F.col("compare_type"), F.col("threshold")))
+    return joined.where(F.coalesce(fires, F.lit(False))).select(
+        "rule_id", "window_start", "window_end", "group_key", "final_value", "baseline_value")
 
 
 def alert_payload(spark: SparkSession, folder: str) -> DataFrame:
