@@ -8,11 +8,10 @@ from tripwire.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="tripwire-tests")
+    session = build_session("local[4]", shuffle_partitions=8, app_name="tripwire-tests",
+                            extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-tests-", dir="/tmp")})
     session.sparkContext.setLogLevel("ERROR")
     session.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tripwire-tests-"))
     yield session
     session.stop()
 

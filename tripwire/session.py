@@ -31,10 +31,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tripwire") -> SparkSession:
-    """Create (or reuse) a session with the library's settings."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tripwire",
+                  extra: dict[str, str] | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's settings (plus ``extra`` ones)."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in SESSION_CONF.items():
+    for key, value in {**SESSION_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return configure(builder.getOrCreate())
@@ -49,9 +50,8 @@ def state_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="tripwire-state-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripwire-state-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
