@@ -41,3 +41,28 @@ def test_merges_match_brute_force_sql(spark, medium, sql_name, query, keys):
 def test_scan_prunes_to_the_rule_and_day(spark, medium):
     plan = long_range.rollup_scan(spark, medium)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "rule_id" in plan and "bucket" in plan
+
+
+def test_store_writes_are_idempotent(spark, small, scratch):
+    cells_store, members_store = f"{scratch}/cells", f"{scratch}/members"
+    cells, members = long_range.store_current(spark, small, cells_store, members_store)
+    first = (cells.count(), members.count())
+    cells, members = long_range.store_current(spark, small, cells_store, members_store)
+    assert (cells.count(), members.count()) == first
+    assert cells.exceptAll(long_range.rollup_upsert(spark, small)).count() == 0
+    assert members.exceptAll(long_range.members_current(spark, small)).count() == 0
+
+
+def test_backfill_replaces_whole_days(spark, small, scratch):
+    cells_store, members_store = f"{scratch}/cells", f"{scratch}/members"
+    long_range.store_current(spark, small, cells_store, members_store)
+    rollups.backfill_store(spark, small, cells_store, members_store)
+    rollups.backfill_store(spark, small, cells_store, members_store)
+    from pyspark.sql import functions as F
+    from tripwire.operators.store import CELL_COLUMNS, read_store
+    stored = read_store(spark, cells_store, CELL_COLUMNS).drop("written_at")
+    expected = rollups.rollup_backfill(spark, small)
+    assert stored.count() == expected.count()
+    assert stored.exceptAll(expected).count() == 0
+    assert stored.where(F.col("day").between(F.lit("2024-01-15").cast("date"), F.lit("2024-01-21").cast("date"))) \
+        .count() > 0

@@ -39,3 +39,20 @@ def scan_cells(cells: DataFrame, rule_id: int, start, stop) -> DataFrame:
         & (F.col("day") >= F.to_date(start_ts)) & (F.col("day") <= F.to_date(stop_ts))
         & (F.col("bucket") >= start_ts) & (F.col("bucket") < stop_ts))
     return current_cells(pruned).select(*CELL_COLUMNS)
+
+
+def write_store(df: DataFrame, path: str) -> None:
+    """Write cells or members partitioned by day and rule, replacing the (day, rule) partitions written.
+
+    Dynamic partition overwrite makes the write idempotent: writing the same rows twice
+    leaves one copy, and partitions not present in ``df`` are untouched.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "rule_id").parquet(path))
+
+
+def read_store(spark, path: str, columns: list[str]) -> DataFrame:
+    """Read a store written by ``write_store``; partition columns come back with their stored types."""
+    df = spark.read.parquet(path)
+    return df.withColumn("rule_id", F.col("rule_id").cast("bigint")).withColumn("day", F.col("day").cast("date")) \
+        .select(*columns)

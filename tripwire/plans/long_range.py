@@ -14,7 +14,8 @@ from ..functions.periods import period_start, previous_period
 from ..operators.alerts import band_section, compare, is_active, payload_column
 from ..operators.baselines import baseline_history
 from ..operators.merges import Grid, Merged, hourly_grid, merge_cells
-from ..operators.store import CELL_COLUMNS, current_cells, current_members, scan_cells
+from ..operators.store import CELL_COLUMNS, MEMBER_COLUMNS, current_cells, current_members, read_store, scan_cells, \
+    write_store
 from .inputs import Inputs
 
 STORE_UNITS = ("min", "hour", "day")
@@ -45,6 +46,14 @@ def rollup_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return _cells(Inputs(spark, folder)).select(*CELL_COLUMNS)
 
 
+def store_current(spark: SparkSession, folder: str, cells_store: str, members_store: str) -> tuple[DataFrame, DataFrame]:
+    """Write the current cells and members as tables partitioned by day and rule, and read them back."""
+    inp = Inputs(spark, folder)
+    write_store(_cells(inp), cells_store)
+    write_store(_members(inp), members_store)
+    return read_store(spark, cells_store, CELL_COLUMNS), read_store(spark, members_store, MEMBER_COLUMNS)
+
+
 def members_current(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stored (rule, minute, member)."""
     return _members(Inputs(spark, folder))
