@@ -46,3 +46,16 @@ def test_every_record_is_an_event_or_a_reject(spark, medium):
     raw = spark.read.parquet(f"{medium}/cdc_messages.parquet")
     assert ev.unionByName(rj).distinct().count() == raw.count() == ev.count() + rj.count()
     assert decode_rejects(spark, medium).where(~F.col("reason").isin("bad_json", "bad_time")).count() == 0
+
+
+def test_flatten_changes_round_trip(spark, small):
+    from tripwire.plans.evaluation import flatten_changes
+
+    flat = flatten_changes(spark, small)
+    ev = decode_events(spark, small).where(F.col("topic") == "order-cdc")
+    per_image = flat.groupBy("msg_id", "image_no").agg(F.to_json(F.map_from_entries(F.array_sort(F.collect_list(
+        F.struct("field", "value"))))).alias("m"))
+    rebuilt = per_image.groupBy("msg_id").agg(F.concat(F.lit("["), F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("image_no", "m"))), lambda x: x["m"]), ","), F.lit("]")).alias("j"))
+    original = ev.where(F.col("images") != "[]").select("msg_id", F.col("images").alias("j"))
+    assert rebuilt.exceptAll(original).count() == 0 and original.exceptAll(rebuilt).count() == 0

@@ -61,6 +61,20 @@ def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).rejects
 
 
+def flatten_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (record, row image, field) of the change-capture images, for audits of order activity.
+
+    Deletes carry no image and give no rows; a record with two images gives both, numbered from 1.
+    """
+    ev = Inputs(spark, folder).events.where(F.col("topic") == "order-cdc")
+    images = F.from_json(F.col("images"), "array<map<string,string>>")
+    per_image = ev.select("msg_id", "event_ts", "tableName", "operationType",
+                          F.posexplode(images).alias("image_no", "image"))
+    return per_image.select("msg_id", "event_ts", "tableName", "operationType",
+                            (F.col("image_no") + 1).alias("image_no"),
+                            F.explode(F.col("image")).alias("field", "value"))
+
+
 def extract_measure(spark: SparkSession, folder: str) -> DataFrame:
     """(rule, event, measure) for measured rules, where the event passes the filter and has a number."""
     inp = Inputs(spark, folder)
