@@ -55,6 +55,9 @@ OTHER_ALERT_TYPE = "ColumnStatsAlert"
 VALIDATION_TIME_PATTERN = "yyyy-MM-dd HH[:mm[:ss]]"
 
 MEASURED_STATS = ("sum", "avg", "min", "max", "baseline")
+# Rule-derived tables (rules, window geometries, payload fields) are broadcast to every task; the rule
+# file is configuration, and this bound keeps those tables small whatever the data volume.
+MAX_RULES = 10_000
 
 RULE_COLUMNS = [
     "rule_id", "rule_line", "name", "status", "validation_time", "alert_type", "filter_info", "time_num",
@@ -194,7 +197,9 @@ def load_rules(spark: SparkSession, raw: DataFrame) -> RuleSet:
         .alias("error"),
     )
     # The valid rules are few; keep them as a local table so later plans do not re-run validation.
-    collected = table.collect()
+    collected = table.limit(MAX_RULES + 1).collect()
+    if len(collected) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} valid rules: split the rule file across jobs")
     local = spark.createDataFrame(collected, table.schema)
     rows = []
     for r in collected:
