@@ -35,7 +35,7 @@ def test_live_windows_pair_with_the_previous_period(spark, medium):
     history = evaluation.baseline_history(spark, medium).toPandas()
     hist = {(r.rule_id, pd.Timestamp(r.period_start)): r.baseline_value for r in history.itertuples()}
     ws = window_stats(spark, inp.events, inp.rules_of("baseline"))
-    avgs = ws.values.where(F.col("n") > 0).select("rule_id", *window_bounds(),
+    avgs = ws.measures.where(F.col("n") > 0).select("rule_id", *window_bounds(),
                                                   (F.col("total") / F.col("n")).alias("v")).toPandas()
     want = {}
     for r in avgs.itertuples():

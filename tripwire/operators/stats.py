@@ -18,9 +18,19 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .tagging import tag_events, window_geometry
-from .windows import explode_ranges, member_window_counts, spine_ranges, window_bounds, window_values
+from ..sources.rules import MEASURED_STATS
+from .windows import (
+    explode_ranges,
+    member_window_counts,
+    spine_ranges,
+    window_bounds,
+    window_counts,
+    window_values,
+)
 
 PARTIAL_VALUES = {"cnt": "sum", "n": "sum", "total": "sum", "lo": "min", "hi": "max", "matches": "sum"}
+COUNT_VALUES = {"cnt": "sum", "n": "sum", "matches": "sum"}
+MEASURE_VALUES = {"n": "sum", "total": "sum", "lo": "min", "hi": "max"}
 
 
 def rule_grids(spark: SparkSession, rules: list[dict], slide_ms: int | None = None):
@@ -103,7 +113,8 @@ class WindowStats:
     grid: DataFrame
     partials: DataFrame
     spine: DataFrame      # rule_id, _W, _L, _k: windows holding any decoded event
-    values: DataFrame     # spine windows with cnt, n, total, lo, hi, matches
+    values: DataFrame     # spine windows of every rule with cnt, n, matches
+    measures: DataFrame   # spine windows of measured rules with n, total, lo, hi
     groups: DataFrame     # rule_id, group_key, _W, _L, _k, cnt
     distincts: DataFrame  # rule_id, _W, _L, _k, distinct (spine windows, zero-filled)
 
@@ -141,13 +152,16 @@ def window_stats(spark: SparkSession, events: DataFrame, rules: list[dict], slid
     rule_slots = rule_rows.groupBy("rule_id", F.col("_slot").alias("_u")).agg(
         *[getattr(F, how)(name).alias(name) for name, how in PARTIAL_VALUES.items()]
     ).join(rule_grid, "rule_id")
-    values = window_values(rule_slots, spine, ["rule_id"], PARTIAL_VALUES)
+    values = window_counts(rule_slots, spine, ["rule_id"], list(COUNT_VALUES))
+    measured_ids = [r["rule_id"] for r in rules if r["stats_type"] in MEASURED_STATS]
+    measures = window_values(rule_slots.where(F.col("rule_id").isin(measured_ids)),
+                             spine.where(F.col("rule_id").isin(measured_ids)), ["rule_id"], MEASURE_VALUES)
 
     group_ids = [r["rule_id"] for r in rules if r["stats_type"] == "group_count"]
     group_slots = (rule_rows.where(F.col("rule_id").isin(group_ids))
                    .select("rule_id", "group_key", F.col("_slot").alias("_u"), "cnt").join(rule_grid, "rule_id"))
     group_windows = explode_ranges(spine_ranges(group_slots, ["rule_id", "group_key"]), ["rule_id", "group_key"])
-    groups = window_values(group_slots, group_windows, ["rule_id", "group_key"], {"cnt": "sum"})
+    groups = window_counts(group_slots, group_windows, ["rule_id", "group_key"], ["cnt"])
 
     distinct_ids = [r["rule_id"] for r in rules if r["stats_type"] == "distinct"]
     member_slots = (rule_rows.where(F.col("rule_id").isin(distinct_ids) & F.col("member").isNotNull())
@@ -159,7 +173,9 @@ def window_stats(spark: SparkSession, events: DataFrame, rules: list[dict], slid
         late = late_partials(events, rules, grid, lateness_ms, slide_ms)
         late_rules = late.groupBy("rule_id", "_W", "_L", "_k").agg(
             *[getattr(F, how)(name).alias(name) for name, how in PARTIAL_VALUES.items()])
-        values = _merge_in(values, late_rules, ["rule_id"], PARTIAL_VALUES)
+        values = _merge_in(values, late_rules, ["rule_id"], COUNT_VALUES)
+        measures = _merge_in(measures, late_rules.where(F.col("rule_id").isin(measured_ids)), ["rule_id"],
+                             MEASURE_VALUES)
         late_groups = late.where(F.col("rule_id").isin(group_ids)).groupBy("rule_id", "group_key", "_W", "_L", "_k") \
             .agg(F.sum("cnt").alias("cnt"))
         groups = _merge_in(groups, late_groups, ["rule_id", "group_key"], {"cnt": "sum"})
@@ -173,12 +189,12 @@ def window_stats(spark: SparkSession, events: DataFrame, rules: list[dict], slid
         extra = late_members.join(covered, ["rule_id", "member", "_k"], "left_anti").groupBy(
             "rule_id", "_W", "_L", "_k").agg(F.count(F.lit(1)).alias("distinct"))
         distincts = _merge_in(distincts, extra, ["rule_id"], {"distinct": "sum"})
-    return WindowStats(rules, grid, partials, spine, values, groups, distincts)
+    return WindowStats(rules, grid, partials, spine, values, measures, groups, distincts)
 
 
 def _final(ws: WindowStats, stats_type: str) -> DataFrame:
     ids = ws.rule_ids(stats_type)
-    v = ws.values.where(F.col("rule_id").isin(ids))
+    v = (ws.values if stats_type in ("count", "value_count") else ws.measures).where(F.col("rule_id").isin(ids))
     if stats_type == "count":
         return v.select("rule_id", *window_bounds(), F.coalesce("cnt", F.lit(0)).cast("double").alias("final_value"))
     if stats_type == "value_count":
@@ -209,23 +225,33 @@ SCALAR_STATS = ["count", "value_count", "sum", "avg", "min", "max", "baseline"]
 
 
 def scalar_statistics(ws: WindowStats, types: list[str]) -> DataFrame:
-    """Every scalar statistic of the given types in one pass over the window values.
+    """Every scalar statistic of the given types, in one pass over the counts and one over the measures.
 
     The statistic is chosen per row by the rule's type, so the window values are
     computed once for all rules instead of once per type.
     """
     kinds = {r["rule_id"]: r["stats_type"] for r in ws.rules if r["stats_type"] in types}
     kind = F.create_map(*[x for k, v in kinds.items() for x in (F.lit(k), F.lit(v))])[F.col("rule_id")]
-    v = ws.values.where(F.col("rule_id").isin(list(kinds))).withColumn("_kind", kind)
-    counted = F.col("_kind").isin("count", "value_count")
-    value = (F.when(F.col("_kind") == "count", F.coalesce("cnt", F.lit(0)))
-             .when(F.col("_kind") == "value_count", F.coalesce("matches", F.lit(0)))
-             .when(F.col("_kind") == "sum", F.col("total"))
-             .when(F.col("_kind").isin("avg", "baseline"), F.col("total") / F.col("n"))
-             .when(F.col("_kind") == "min", F.col("lo"))
-             .when(F.col("_kind") == "max", F.col("hi")))
-    return v.where(counted | (F.col("n") > 0)).select(
-        "rule_id", *window_bounds(), F.lit("[]").alias("group_key"), value.cast("double").alias("final_value"))
+    frames = []
+    counted = [k for k, v in kinds.items() if v in ("count", "value_count")]
+    if counted:
+        c = ws.values.where(F.col("rule_id").isin(counted)).withColumn("_kind", kind)
+        value = F.when(F.col("_kind") == "count", F.col("cnt")).otherwise(F.col("matches"))
+        frames.append(c.select("rule_id", *window_bounds(), F.lit("[]").alias("group_key"),
+                               F.coalesce(value, F.lit(0)).cast("double").alias("final_value")))
+    measured = [k for k, v in kinds.items() if v in MEASURED_STATS]
+    if measured:
+        m = ws.measures.where(F.col("rule_id").isin(measured) & (F.col("n") > 0)).withColumn("_kind", kind)
+        value = (F.when(F.col("_kind") == "sum", F.col("total"))
+                 .when(F.col("_kind").isin("avg", "baseline"), F.col("total") / F.col("n"))
+                 .when(F.col("_kind") == "min", F.col("lo"))
+                 .when(F.col("_kind") == "max", F.col("hi")))
+        frames.append(m.select("rule_id", *window_bounds(), F.lit("[]").alias("group_key"),
+                               value.cast("double").alias("final_value")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def all_statistics(ws: WindowStats, types: list[str] | None = None) -> DataFrame:

@@ -85,40 +85,83 @@ def explode_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
 _AGGS = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
+def _placed(slots: DataFrame, queries: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """Slots and queries placed in the partitions (key, block of window start) that need them.
+
+    A slot of block ``b`` is listed twice: in its own block (``own_*`` columns, position ``u``)
+    and in block ``b - 1`` (``next_*`` columns, position ``u - W``).  For a window starting at
+    ``s`` in block ``b``, own slots at or after ``s`` and next slots before ``s`` (that is, before
+    the window end in their own time) are exactly the window's slots.  Each query is one row.
+    """
+    blk = block_of(F.col("_u"), F.col("_W"))
+    nulls = {n: F.lit(None).cast(slots.schema[n].dataType) for n in names}
+    places = F.array(
+        F.struct(blk.alias("_blk"), F.col("_u").alias("_p"),
+                 *[F.col(n).alias(f"own_{n}") for n in names], *[nulls[n].alias(f"next_{n}") for n in names]),
+        F.struct((blk - 1).alias("_blk"), (F.col("_u") - F.col("_W")).alias("_p"),
+                 *[nulls[n].alias(f"own_{n}") for n in names], *[F.col(n).alias(f"next_{n}") for n in names]))
+    data = slots.select(*keys, "_W", F.inline(places)).select(
+        *keys, "_W", F.lit(None).cast("bigint").alias("_L"), "_blk", "_p", F.lit(0).alias("_q"),
+        F.lit(None).cast("bigint").alias("_k"), *[f"own_{n}" for n in names], *[f"next_{n}" for n in names])
+    start = F.col("_k") * F.col("_L")
+    asks = queries.select(*keys, "_W", "_L", block_of(start, F.col("_W")).alias("_blk"), start.alias("_p"),
+                          F.lit(1).alias("_q"), "_k",
+                          *[nulls[n].alias(f"own_{n}") for n in names], *[nulls[n].alias(f"next_{n}") for n in names])
+    return data.unionByName(asks)
+
+
 def window_values(slots: DataFrame, queries: DataFrame, keys: list[str], values: dict[str, str]) -> DataFrame:
     """Aggregate slot values over the windows named by ``queries``.
 
     ``slots``: ``keys``, ``_u``, ``_W`` and the value columns; ``queries``: ``keys``,
     ``_k``, ``_W``, ``_L``.  ``values`` maps each value column to 'sum', 'min' or 'max'.
     Returns one row per query with the aggregates (null when no slot is covered).
+    Own slots are aggregated from the window start onwards and next slots up to the
+    window start, each with a running aggregate, so no value is ever subtracted.
     """
     names = list(values)
-    data = slots.select(*keys, "_W", F.lit(None).cast("bigint").alias("_L"), "_u",
-                        block_of(F.col("_u"), F.col("_W")).alias("_blk"), F.lit(0).alias("_q"),
-                        F.lit(None).cast("bigint").alias("_k"), *names)
-    start = F.col("_k") * F.col("_L")
-    # Each queried window asks its start block for a suffix and the next block for a prefix.
-    asks = F.array(
-        F.struct(start.alias("_u"), block_of(start, F.col("_W")).alias("_blk"), F.lit(1).alias("_q")),
-        F.struct((start + F.col("_W")).alias("_u"), (block_of(start, F.col("_W")) + 1).alias("_blk"),
-                 F.lit(2).alias("_q")))
-    nulls = [F.lit(None).cast(slots.schema[n].dataType).alias(n) for n in names]
-    questions = queries.select(*keys, "_W", "_L", "_k", F.inline(asks)).select(
-        *keys, "_W", "_L", "_u", "_blk", "_q", "_k", *nulls)
-    rows = data.unionByName(questions)
+    rows = _placed(slots, queries, keys, names)
     part = keys + ["_W", "_blk"]
-    # Suffix: slots at or after the window start (data sorts before a query at the same position).
-    suffix = Window.partitionBy(*part).orderBy(F.col("_u").desc(), F.col("_q").asc()).rowsBetween(
+    # Own slots at or after the start: descending, data before a query at the same position.
+    tail = Window.partitionBy(*part).orderBy(F.col("_p").desc(), F.col("_q").asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    # Prefix: slots strictly before the window end (a query sorts before data at the same position).
-    prefix = Window.partitionBy(*part).orderBy(F.col("_u").asc(), F.col("_q").desc()).rowsBetween(
+    # Next slots before the start: ascending, a query before data at the same position.
+    head = Window.partitionBy(*part).orderBy(F.col("_p").asc(), F.col("_q").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    picked = [
-        F.when(F.col("_q") == 1, _AGGS[values[n]](n).over(suffix)).otherwise(_AGGS[values[n]](n).over(prefix)).alias(n)
-        for n in names
-    ]
-    parts = rows.select(*keys, "_W", "_L", "_k", "_q", *picked).where(F.col("_q") > 0)
-    return parts.groupBy(*keys, "_W", "_L", "_k").agg(*[_AGGS[values[n]](n).alias(n) for n in names])
+    out = []
+    for n in names:
+        agg = _AGGS[values[n]]
+        own, nxt = agg(f"own_{n}").over(tail), agg(f"next_{n}").over(head)
+        if values[n] == "sum":
+            both = F.when(own.isNull(), nxt).when(nxt.isNull(), own).otherwise(own + nxt)
+        elif values[n] == "min":
+            both = F.least(own, nxt)
+        else:
+            both = F.greatest(own, nxt)
+        out.append(both.alias(n))
+    return rows.select(*keys, "_W", "_L", "_k", "_q", *out).where(F.col("_q") == 1).drop("_q")
+
+
+def window_counts(slots: DataFrame, queries: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """Integer sums of slot columns over queried windows, with a single sort per (key, block).
+
+    A window's count is the own-block total, minus own slots before its start, plus next-block
+    slots before its start; counts are integers, so the subtraction is exact.  0 where empty.
+    """
+    rows = _placed(slots.select(*keys, "_W", "_u", *[F.col(n).cast("bigint").alias(n) for n in names]),
+                   queries, keys, names)
+    part = keys + ["_W", "_blk"]
+    order = [F.col("_p").asc(), F.col("_q").desc()]
+    before = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                  Window.unboundedFollowing)
+    out = []
+    for n in names:
+        total = F.coalesce(F.sum(f"own_{n}").over(whole), F.lit(0))
+        own_before = F.coalesce(F.sum(f"own_{n}").over(before), F.lit(0))
+        next_before = F.coalesce(F.sum(f"next_{n}").over(before), F.lit(0))
+        out.append((total - own_before + next_before).alias(n))
+    return rows.select(*keys, "_W", "_L", "_k", "_q", *out).where(F.col("_q") == 1).drop("_q")
 
 
 def member_window_counts(member_ranges: DataFrame, queries: DataFrame, keys: list[str]) -> DataFrame:

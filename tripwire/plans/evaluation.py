@@ -27,7 +27,7 @@ from ..operators.stats import (
 )
 from ..operators.store import current_cells
 from ..operators.tagging import matching_pairs, tag_events
-from ..operators.windows import window_bounds, window_values
+from ..operators.windows import window_bounds, window_counts
 from ..sources.rules import MEASURED_STATS, TIME_UNITS
 from .inputs import Inputs
 
@@ -168,7 +168,7 @@ def baseline_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _live_pairs(inp: Inputs, ws: WindowStats) -> DataFrame:
-    avgs = ws.values.where(F.col("rule_id").isin(ws.rule_ids("baseline")) & (F.col("n") > 0)).select(
+    avgs = ws.measures.where(F.col("rule_id").isin(ws.rule_ids("baseline")) & (F.col("n") > 0)).select(
         "rule_id", *window_bounds(), (F.col("total") / F.col("n")).alias("final_value"))
     history = history_of(current_cells(inp.table("rollup_cells")), inp.rules.table)
     return pair_with_history(avgs, history, inp.rules.table, "window_start")
@@ -244,7 +244,7 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     spine_slots = ws.partials.where(F.col("spine_class").isNotNull()).select(
         "spine_class", F.col("_slot").alias("_u"), F.col("cnt").alias("events"))
     spine_counts = spine_slots.join(grid, "spine_class").join(F.broadcast(ws.grid.select("rule_id", "_W")), "rule_id")
-    all_events = window_values(spine_counts.drop("spine_class"), ws.spine, ["rule_id"], {"events": "sum"})
+    all_events = window_counts(spine_counts.drop("spine_class"), ws.spine, ["rule_id"], ["events"])
     counts = all_events.join(ws.values.select("rule_id", "_k", "cnt", "n"), ["rule_id", "_k"], "left").select(
         "rule_id", *window_bounds(), F.coalesce("events", F.lit(0)).alias("events"),
         F.coalesce("cnt", F.lit(0)).alias("passed_filter"),
