@@ -11,31 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .windows import block_of
+from .windows import placed
 
 LG_K = 14  # about 0.8% relative standard error
 
 
 def window_sketches(slots: DataFrame, queries: DataFrame, keys: list[str]) -> DataFrame:
     """Union of slot sketches (column ``sk``) over each queried window; ``estimate`` is 0 when empty."""
-    data = slots.select(*keys, "_W", "_u", block_of(F.col("_u"), F.col("_W")).alias("_blk"),
-                        F.lit(0).alias("_q"), F.lit(None).cast("bigint").alias("_k"),
-                        F.lit(None).cast("bigint").alias("_L"), "sk")
-    start = F.col("_k") * F.col("_L")
-    asks = F.array(
-        F.struct(start.alias("_u"), block_of(start, F.col("_W")).alias("_blk"), F.lit(1).alias("_q")),
-        F.struct((start + F.col("_W")).alias("_u"), (block_of(start, F.col("_W")) + 1).alias("_blk"),
-                 F.lit(2).alias("_q")))
-    questions = queries.select(*keys, "_W", "_L", "_k", F.inline(asks)).select(
-        *keys, "_W", "_u", "_blk", "_q", "_k", "_L", F.lit(None).cast("binary").alias("sk"))
-    rows = data.unionByName(questions)
+    rows = placed(slots.select(*keys, "_W", "_u", "sk"), queries, keys, ["sk"])
     part = keys + ["_W", "_blk"]
-    suffix = Window.partitionBy(*part).orderBy(F.col("_u").desc(), F.col("_q").asc()).rowsBetween(
+    tail = Window.partitionBy(*part).orderBy(F.col("_p").desc(), F.col("_q").asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    prefix = Window.partitionBy(*part).orderBy(F.col("_u").asc(), F.col("_q").desc()).rowsBetween(
+    head = Window.partitionBy(*part).orderBy(F.col("_p").asc(), F.col("_q").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    union = F.when(F.col("_q") == 1, F.hll_union_agg("sk", True).over(suffix)).otherwise(
-        F.hll_union_agg("sk", True).over(prefix))
-    parts = rows.select(*keys, "_W", "_L", "_k", "_q", union.alias("sk")).where(F.col("_q") > 0)
-    merged = parts.groupBy(*keys, "_W", "_L", "_k").agg(F.hll_union_agg("sk", True).alias("sk"))
-    return merged.withColumn("estimate", F.coalesce(F.hll_sketch_estimate("sk"), F.lit(0)).cast("double"))
+    own, nxt = F.hll_union_agg("own_sk", True).over(tail), F.hll_union_agg("next_sk", True).over(head)
+    both = F.when(own.isNull(), nxt).when(nxt.isNull(), own).otherwise(F.hll_union(own, nxt, True))
+    answered = rows.select(*keys, "_W", "_L", "_k", "_q", both.alias("sk")).where(F.col("_q") == 1).drop("_q")
+    return answered.withColumn("estimate", F.coalesce(F.hll_sketch_estimate("sk"), F.lit(0)).cast("double"))

@@ -85,7 +85,7 @@ def explode_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
 _AGGS = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
-def _placed(slots: DataFrame, queries: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+def placed(slots: DataFrame, queries: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
     """Slots and queries placed in the partitions (key, block of window start) that need them.
 
     A slot of block ``b`` is listed twice: in its own block (``own_*`` columns, position ``u``)
@@ -120,7 +120,7 @@ def window_values(slots: DataFrame, queries: DataFrame, keys: list[str], values:
     window start, each with a running aggregate, so no value is ever subtracted.
     """
     names = list(values)
-    rows = _placed(slots, queries, keys, names)
+    rows = placed(slots, queries, keys, names)
     part = keys + ["_W", "_blk"]
     # Own slots at or after the start: descending, data before a query at the same position.
     tail = Window.partitionBy(*part).orderBy(F.col("_p").desc(), F.col("_q").asc()).rowsBetween(
@@ -148,7 +148,7 @@ def window_counts(slots: DataFrame, queries: DataFrame, keys: list[str], names:
     A window's count is the own-block total, minus own slots before its start, plus next-block
     slots before its start; counts are integers, so the subtraction is exact.  0 where empty.
     """
-    rows = _placed(slots.select(*keys, "_W", "_u", *[F.col(n).cast("bigint").alias(n) for n in names]),
+    rows = placed(slots.select(*keys, "_W", "_u", *[F.col(n).cast("bigint").alias(n) for n in names]),
                    queries, keys, names)
     part = keys + ["_W", "_blk"]
     order = [F.col("_p").asc(), F.col("_q").desc()]
