@@ -20,6 +20,7 @@ from ..session import materialize
 from .tagging import tag_events, window_geometry
 from ..sources.rules import MEASURED_STATS
 from .windows import (
+    crossing_windows,
     explode_ranges,
     member_window_counts,
     spine_ranges,
@@ -77,15 +78,21 @@ def slot_partials(events: DataFrame, rules: list[dict], classes: list[tuple[int,
                   slide_ms: int | None = None, lateness_ms: int | None = None) -> DataFrame:
     """One aggregation of all tagged events into per-slot partials (map-side combined).
 
-    With a lateness bound, rule tags of late events are left out here (see ``late_partials``);
-    spine tags always count, since the spine is made of every decoded event.
+    ``_aslot`` is the slot of the event's arrival: with a lateness bound, an event arriving
+    after ``event_ts + lateness`` counts only in windows ending after ``ingest_ts - lateness``;
+    otherwise (and for spine tags, made of every decoded event) it equals ``_slot``.
     """
     tagged = _tagged(events, rules, classes, slide_ms)
-    if lateness_ms is not None:
-        tagged = tagged.where(F.col("rule_id").isNull() | ~F.coalesce(_late(lateness_ms), F.lit(False)))
     ms = F.unix_millis("event_ts")
     slot = F.floor(ms / F.col("slot_ms")).cast("bigint") * F.col("slot_ms")
-    return tagged.groupBy("rule_id", "spine_class", "group_key", "member", slot.alias("_slot")).agg(*_partial_aggs())
+    if lateness_ms is None:
+        arrival = slot
+    else:
+        a = F.greatest(ms, F.coalesce(F.unix_millis("ingest_ts") - F.lit(lateness_ms), ms))
+        arrival = F.when(F.col("rule_id").isNull(), slot).otherwise(
+            F.floor(a / F.col("slot_ms")).cast("bigint") * F.col("slot_ms"))
+    return tagged.groupBy("rule_id", "spine_class", "group_key", "member", slot.alias("_slot"),
+                          arrival.alias("_aslot")).agg(*_partial_aggs())
 
 
 def late_partials(events: DataFrame, rules: list[dict], grid: DataFrame, lateness_ms: int,
@@ -148,39 +155,47 @@ def window_stats(spark: SparkSession, events: DataFrame, rules: list[dict], slid
     spine = class_spine.join(F.broadcast(grid.select("rule_id", "spine_class")), "spine_class").select(
         "rule_id", "_W", "_L", "_k")
 
+    late = lateness_ms is not None
+    # Late events (arrival slot after event slot) keep their arrival; see windows.placed.
+    slides = grid.select("rule_id", "_L")
     rule_rows = partials.where(F.col("rule_id").isNotNull())
-    rule_slots = rule_rows.groupBy("rule_id", F.col("_slot").alias("_u")).agg(
+    arrival = [F.col("_aslot").alias("_a")] if late else []
+    rule_slots = rule_rows.groupBy("rule_id", F.col("_slot").alias("_u"), *arrival).agg(
         *[getattr(F, how)(name).alias(name) for name, how in PARTIAL_VALUES.items()]
     ).join(rule_grid, "rule_id")
     values = window_counts(rule_slots, spine, ["rule_id"], list(COUNT_VALUES))
     measured_ids = [r["rule_id"] for r in rules if r["stats_type"] in MEASURED_STATS]
-    measures = window_values(rule_slots.where(F.col("rule_id").isin(measured_ids)),
-                             spine.where(F.col("rule_id").isin(measured_ids)), ["rule_id"], MEASURE_VALUES)
+    measured_slots = rule_slots.where(F.col("rule_id").isin(measured_ids))
+    measures = window_values(measured_slots, spine.where(F.col("rule_id").isin(measured_ids)), ["rule_id"],
+                             MEASURE_VALUES)
+    if late:
+        values = _merge_in(values, crossing_windows(rule_slots, slides, ["rule_id"], list(COUNT_VALUES)),
+                           ["rule_id"], COUNT_VALUES)
+        measures = _merge_in(measures, crossing_windows(measured_slots, slides, ["rule_id"], list(MEASURE_VALUES)),
+                             ["rule_id"], MEASURE_VALUES)
 
     group_ids = [r["rule_id"] for r in rules if r["stats_type"] == "group_count"]
     group_slots = (rule_rows.where(F.col("rule_id").isin(group_ids))
-                   .select("rule_id", "group_key", F.col("_slot").alias("_u"), "cnt").join(rule_grid, "rule_id"))
+                   .select("rule_id", "group_key", F.col("_slot").alias("_u"), *arrival, "cnt")
+                   .join(rule_grid, "rule_id"))
     group_windows = explode_ranges(spine_ranges(group_slots, ["rule_id", "group_key"]), ["rule_id", "group_key"])
     groups = window_counts(group_slots, group_windows, ["rule_id", "group_key"], ["cnt"])
+    if late:
+        groups = _merge_in(groups, crossing_windows(group_slots, slides, ["rule_id", "group_key"], ["cnt"]),
+                           ["rule_id", "group_key"], {"cnt": "sum"}).where(F.col("cnt") > 0)
 
     distinct_ids = [r["rule_id"] for r in rules if r["stats_type"] == "distinct"]
-    member_slots = (rule_rows.where(F.col("rule_id").isin(distinct_ids) & F.col("member").isNotNull())
+    member_slots = (rule_rows.where(F.col("rule_id").isin(distinct_ids) & F.col("member").isNotNull()
+                                    & (F.col("_aslot") == F.col("_slot")))
                     .select("rule_id", "member", F.col("_slot").alias("_u")).join(rule_grid, "rule_id"))
     member_ranges = spine_ranges(member_slots, ["rule_id", "member"])
     distincts = member_window_counts(member_ranges, spine.where(F.col("rule_id").isin(distinct_ids)), ["rule_id"])
 
-    if lateness_ms is not None:
-        late = late_partials(events, rules, grid, lateness_ms, slide_ms)
-        late_rules = late.groupBy("rule_id", "_W", "_L", "_k").agg(
-            *[getattr(F, how)(name).alias(name) for name, how in PARTIAL_VALUES.items()])
-        values = _merge_in(values, late_rules, ["rule_id"], COUNT_VALUES)
-        measures = _merge_in(measures, late_rules.where(F.col("rule_id").isin(measured_ids)), ["rule_id"],
-                             MEASURE_VALUES)
-        late_groups = late.where(F.col("rule_id").isin(group_ids)).groupBy("rule_id", "group_key", "_W", "_L", "_k") \
-            .agg(F.sum("cnt").alias("cnt"))
-        groups = _merge_in(groups, late_groups, ["rule_id", "group_key"], {"cnt": "sum"})
+    if late and distinct_ids:
+        late_rows = late_partials(events, [r for r in rules if r["rule_id"] in distinct_ids], grid, lateness_ms,
+                                  slide_ms)
         # Late members add to a window only when no on-time occurrence of the member already covers it.
-        late_members = late.where(F.col("rule_id").isin(distinct_ids) & F.col("member").isNotNull()).select(
+        late_members = late_rows.where(F.col("rule_id").isin(distinct_ids) & F.col("member").isNotNull()).select(
             "rule_id", "member", "_W", "_L", "_k").distinct()
         late_members = late_members.withColumn("_blk", F.floor(F.col("_k") * F.col("_L") / F.col("_W")).cast("bigint"))
         covered = late_members.join(

@@ -92,14 +92,21 @@ def placed(slots: DataFrame, queries: DataFrame, keys: list[str], names: list[st
     and in block ``b - 1`` (``next_*`` columns, position ``u - W``).  For a window starting at
     ``s`` in block ``b``, own slots at or after ``s`` and next slots before ``s`` (that is, before
     the window end in their own time) are exactly the window's slots.  Each query is one row.
+
+    When slots carry an arrival position ``_a`` (later than ``_u`` for late events, which count
+    only in windows ending after their arrival), the next-block copy is placed by arrival, and
+    the own-block copy is kept only when the arrival lies within the block; the rest are
+    ``crossing`` slots (see ``crossing_windows``).
     """
     blk = block_of(F.col("_u"), F.col("_W"))
+    arrival = F.col("_a") if "_a" in slots.columns else F.col("_u")
     nulls = {n: F.lit(None).cast(slots.schema[n].dataType) for n in names}
-    places = F.array(
-        F.struct(blk.alias("_blk"), F.col("_u").alias("_p"),
-                 *[F.col(n).alias(f"own_{n}") for n in names], *[nulls[n].alias(f"next_{n}") for n in names]),
-        F.struct((blk - 1).alias("_blk"), (F.col("_u") - F.col("_W")).alias("_p"),
-                 *[nulls[n].alias(f"own_{n}") for n in names], *[F.col(n).alias(f"next_{n}") for n in names]))
+    own = F.struct(blk.alias("_blk"), F.col("_u").alias("_p"),
+                   *[F.col(n).alias(f"own_{n}") for n in names], *[nulls[n].alias(f"next_{n}") for n in names])
+    nxt = F.struct((blk - 1).alias("_blk"), (arrival - F.col("_W")).alias("_p"),
+                   *[nulls[n].alias(f"own_{n}") for n in names], *[F.col(n).alias(f"next_{n}") for n in names])
+    places = F.array(own, nxt) if "_a" not in slots.columns else F.filter(
+        F.array(F.when(arrival < (blk + 1) * F.col("_W"), own), nxt), lambda x: x.isNotNull())
     data = slots.select(*keys, "_W", F.inline(places)).select(
         *keys, "_W", F.lit(None).cast("bigint").alias("_L"), "_blk", "_p", F.lit(0).alias("_q"),
         F.lit(None).cast("bigint").alias("_k"), *[f"own_{n}" for n in names], *[f"next_{n}" for n in names])
@@ -110,6 +117,21 @@ def placed(slots: DataFrame, queries: DataFrame, keys: list[str], names: list[st
     return data.unionByName(asks)
 
 
+def crossing_windows(slots: DataFrame, slides: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """Late slots whose arrival falls in a later block than their own, listed per window they count in.
+
+    Such a slot counts in windows starting after ``_a - W`` and at or before ``_u``, all inside
+    its own block; they are few, and each is listed at most ``W / L`` times.
+    """
+    blk = block_of(F.col("_u"), F.col("_W"))
+    rows = slots.where(F.col("_a") >= (blk + 1) * F.col("_W"))
+    if "_L" not in rows.columns:
+        rows = rows.join(F.broadcast(slides), keys[:1])
+    k_lo = floor_div(F.col("_a") - F.col("_W"), F.col("_L")) + 1
+    k_hi = floor_div(F.col("_u"), F.col("_L"))
+    return rows.where(k_hi >= k_lo).select(*keys, "_W", "_L", F.explode(F.sequence(k_lo, k_hi)).alias("_k"), *names)
+
+
 def window_values(slots: DataFrame, queries: DataFrame, keys: list[str], values: dict[str, str]) -> DataFrame:
     """Aggregate slot values over the windows named by ``queries``.
 
@@ -148,8 +170,9 @@ def window_counts(slots: DataFrame, queries: DataFrame, keys: list[str], names:
     A window's count is the own-block total, minus own slots before its start, plus next-block
     slots before its start; counts are integers, so the subtraction is exact.  0 where empty.
     """
-    rows = placed(slots.select(*keys, "_W", "_u", *[F.col(n).cast("bigint").alias(n) for n in names]),
-                   queries, keys, names)
+    arrival = ["_a"] if "_a" in slots.columns else []
+    rows = placed(slots.select(*keys, "_W", "_u", *arrival, *[F.col(n).cast("bigint").alias(n) for n in names]),
+                  queries, keys, names)
     part = keys + ["_W", "_blk"]
     order = [F.col("_p").asc(), F.col("_q").desc()]
     before = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
