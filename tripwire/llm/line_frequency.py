@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwire.llm.columns import SPACES, bind, word_count, words
+from tripwire.llm.columns import SPACES, bind, words
+from tripwire.session import materialize
 
 #: Words in a window that counts as repeated when it occurs twice.
 WINDOW = 8
@@ -52,7 +53,7 @@ def base_metrics(text: Column) -> dict[str, Column]:
     text = F.coalesce(text, F.lit(""))
     worded = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     return {
-        "n_words": word_count(text),
+        "n_words": F.size(words(text)).cast("long"),
         "word_chars": F.length(F.translate(text, SPACES, "")).cast("long"),
         "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
         "n_dup_lines": bind(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
@@ -60,23 +61,23 @@ def base_metrics(text: Column) -> dict[str, Column]:
     }
 
 
-def _line_key(host: Column, line: Column) -> Column:
-    """Hash of a line under its host: case, digits and white space do not matter."""
-    return F.xxhash64(host, F.translate(F.lower(line), "123456789" + SPACES, "0" * 9))
+def _normalised(line: Column) -> Column:
+    """A line without its white space, in lower case and with every digit 0."""
+    return F.translate(F.lower(line), "123456789" + SPACES, "0" * 9)
 
 
 def _lines(text: Column, host: Column) -> Column:
-    """(key, n_words) of each line that holds a word, in order."""
-    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.struct(
-        _line_key(host, line).alias("key"), word_count(line).alias("n_words"))), lambda x: x["n_words"] > 0)
+    """(key, n_chars) of each line that is not blank: its hash under the host, and its characters but for white space."""
+    described = lambda line: F.struct(F.xxhash64(host, line).alias("key"), F.length(line).alias("n_chars"))
+    return F.filter(F.transform(F.transform(F.split(text, "\n"), _normalised), described), lambda x: x["n_chars"] > 0)
 
 
-def _line_documents(rows: DataFrame) -> DataFrame:
+def _line_documents(texts: DataFrame) -> DataFrame:
     """(document, key, company) for each distinct line of a document."""
-    keys = F.array_sort(F.array_distinct("__lines.key"))
-    company = F.when(F.col("key") == F.get("keys", F.lit(0)), F.get("keys", F.lit(1))).otherwise(F.get("keys", F.lit(0)))
-    return (rows.select(F.col("__document").alias("document"), keys.alias("all"))
-            .select("document", F.slice("all", 1, 2).alias("keys"), F.explode("all").alias("key"))
+    keys = F.array_sort(F.array_distinct("lines.key"))
+    company = F.when(F.col("key") == F.get("least", F.lit(0)), F.get("least", F.lit(1))).otherwise(F.get("least", F.lit(0)))
+    return (texts.select("document", keys.alias("keys"))
+            .select("document", F.slice("keys", 1, 2).alias("least"), F.explode("keys").alias("key"))
             .select("document", "key", company.alias("company")))
 
 
@@ -89,32 +90,35 @@ def frequent_lines(lines: DataFrame, max_documents: float) -> DataFrame:
 
 def judge_lines(docs: DataFrame, text: str = "text", host: str = "source", max_documents: float = 20.0,
                 min_left: float = 0.3) -> DataFrame:
-    """The documents with ``removed_lines`` (hashes), ``n_removed_words`` and ``depleted``.
+    """The documents with ``removed_lines`` (hashes), ``n_removed_chars`` and ``depleted``.
 
     A line is removed when more than ``max_documents`` effective documents of its host hold it; a document is
-    depleted when less than ``min_left`` of its words remain.  Null hosts form one host; null texts and texts
-    without words lose nothing and are not depleted; equal rows get equal results.  Input columns named like
-    the three results are replaced.
+    depleted when less than ``min_left`` of its characters remain, white space aside.  Null hosts form one host;
+    null and blank texts lose nothing and are not depleted; equal rows get equal results.  Input columns named
+    like the three results are replaced.
     """
     # Rows with the same text and host have the same lines and so share a key.
-    rows = docs.drop("removed_lines", "n_removed_words", "depleted").withColumns({
-        "__document": F.xxhash64(F.col(text), F.col(host)),
-        "__lines": F.coalesce(_lines(F.col(text), F.col(host)), F.array())})
-    lines = _line_documents(rows)
+    document = F.xxhash64(F.col(text), F.col(host))
+    texts = materialize(docs.where(F.col(text).isNotNull()).select(
+        document.alias("document"), _lines(F.col(text), F.col(host)).alias("lines")))
+    lines = _line_documents(texts)
     removed = (lines.join(frequent_lines(lines, max_documents), "key")
-               .groupBy(F.col("document").alias("__document")).agg(F.collect_set("key").alias("removed_lines")))
-    count = lambda kept: F.aggregate(F.filter("__lines", kept), F.lit(0).cast("long"), lambda n, x: n + x["n_words"])
-    return (rows.join(removed, "__document", "left")
-            .withColumn("n_removed_words", F.when(F.col("removed_lines").isNull(), F.lit(0).cast("long")).otherwise(
-                count(lambda x: F.array_contains("removed_lines", x["key"]))))
-            .withColumn("depleted", (F.col("n_removed_words") > 0)
-                        & (count(lambda x: F.lit(True)) * (1 - min_left) < F.col("n_removed_words")))
-            .drop("__document", "__lines"))
+               .groupBy("document").agg(F.collect_set("key").alias("removed_lines")))
+    count = lambda kept: F.aggregate(F.filter("lines", kept), F.lit(0), lambda n, x: n + x["n_chars"]).cast("long")
+    sizes = texts.join(removed, "document").select(
+        "document", count(lambda x: F.array_contains("removed_lines", x["key"])).alias("n_removed_chars"),
+        count(lambda x: F.lit(True)).alias("n_line_chars")).distinct()
+    found = removed.join(sizes, "document").select(
+        F.col("document").alias("__document"), "removed_lines", "n_removed_chars",
+        (F.col("n_line_chars") * (1 - min_left) < F.col("n_removed_chars")).alias("depleted"))
+    rows = docs.drop("removed_lines", "n_removed_chars", "depleted").withColumn("__document", document)
+    return rows.join(found, "__document", "left").drop("__document").withColumns({
+        "n_removed_chars": F.coalesce("n_removed_chars", F.lit(0).cast("long")), "depleted": F.coalesce("depleted", F.lit(False))})
 
 
 def without_lines(text: Column, host: Column, removed_lines: Column) -> Column:
     """The text less its removed lines; unchanged where none are."""
-    kept = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(removed_lines, _line_key(host, line)))
+    kept = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(removed_lines, F.xxhash64(host, _normalised(line))))
     return F.when(removed_lines.isNull(), text).otherwise(F.array_join(kept, "\n"))
 
 

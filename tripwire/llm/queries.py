@@ -20,7 +20,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of each document."""
     judged = line_frequency.quality_rules(read_table(spark, folder, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", "kept", "n_removed_words")
+                         "base_failed", "kept", "n_removed_chars")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
