@@ -130,7 +130,9 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (u, v) whose texts are similar enough.  ``texts`` stay in place: u's travel to v, once a pair."""
     first = pairs.select("u", "v").join(texts.select(F.col("node").alias("u"), F.col("codes").alias("codes_u")), "u")
     wanted = pairs.select(F.col("v").alias("node")).distinct()
-    second = texts.join(wanted, "node", "left_semi").select(F.col("node").alias("v"), F.col("codes").alias("codes_v"))
+    # As a computed key, v has both sides of the last join shuffled for it, so Spark can split a text with many partners.
+    second = texts.join(wanted, "node", "left_semi").select(
+        F.coalesce("node", F.lit(0)).alias("v"), F.col("codes").alias("codes_v"))
     return first.join(second, "v").select("u", "v", "codes_u", "codes_v").mapInArrow(_align_batches, "u long, v long")
 
 
