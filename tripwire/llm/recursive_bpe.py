@@ -3,7 +3,7 @@
 A text is cut into pieces by the vocabulary's split pattern.  A recursive query takes each distinct piece apart
 into token positions, joins neighbouring tokens with the merge table and contracts the leftmost pairs of the
 smallest rank, until no piece changes.  Inside the query a token is one character, so contracting is replacing
-text.  Decoding joins token positions with the vocabulary and aggregates them in order.
+text.  Decoding looks each token up in the vocabulary and aggregates them in order.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 #: The character of token 0; the others follow.  Token characters are never mixed with those of a text.
 FIRST = 0x10000
 #: Pieces that a Python worker remembers; beyond it forgets them all and goes on.
-REMEMBERED = 600_000
-#: Tokens that one decoding query reads.
+REMEMBERED = 500_000
+#: Characters that are encoded, and tokens that are decoded, at a time.
+ENCODED_AT_ONCE = 4_000_000
 DECODED_AT_ONCE = 1_000_000
 
 CONTRACT = """
@@ -43,9 +44,8 @@ WITH RECURSIVE state(piece, tokens) USING KEY (piece) AS (
 SELECT tokens FROM state ORDER BY piece
 """
 JOIN_IN_ORDER = """
-SELECT coalesce(string_agg(bytes, '' ORDER BY place), '') AS text
-FROM (SELECT document, unnest(ids) AS id, generate_subscripts(ids, 1) AS place FROM encoded) JOIN vocabulary USING (id)
-GROUP BY document ORDER BY document
+SELECT coalesce(list_aggregate(list_transform(ids, lambda id: tokens[id + 1]), 'string_agg', ''), '')
+FROM encoded, vocabulary ORDER BY document
 """
 
 
@@ -64,7 +64,8 @@ class Codec:
         self.known: dict[str, bytes] = {}
         self.db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
         self._create("merges", pair=[char(a) + char(b) for a, b, _ in parts], merged=[char(rank) for *_, rank in parts])
-        self._create("vocabulary", id=list(ranks.values()), bytes=[token.decode("latin-1") for token in ranks])
+        by_id = {rank: token.decode("latin-1") for token, rank in ranks.items()}
+        self._create("vocabulary", tokens=[[by_id.get(rank) for rank in range(max(by_id) + 1)]])
 
     def _create(self, name: str, **columns: list) -> None:
         self.db.register("given", pa.table(columns))
@@ -91,10 +92,8 @@ class Codec:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, stretches)), np.int32) for stretches in cut]
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
-        table = pa.table({"document": pa.array(range(len(ids)), pa.int64()), "ids": ids})
-        self.db.register("encoded", table.filter(pa.compute.greater(pa.compute.list_value_length(ids), 0)))
-        found = iter(self.db.execute(JOIN_IN_ORDER).fetchall())
-        return [next(found)[0].encode("latin-1") if n else b"" for n in pa.compute.list_value_length(ids).to_pylist()]
+        self.db.register("encoded", pa.table({"document": pa.array(range(len(ids)), pa.int64()), "ids": ids}))
+        return [text.encode("latin-1") for text, in self.db.execute(JOIN_IN_ORDER).fetchall()]
 
 
 @lru_cache(maxsize=2)
@@ -114,8 +113,9 @@ def encode(text: Column, ranks_file: bytes) -> Column:
     """Token ids of each text, an empty array for null and empty texts.  ``ranks_file``: content of a .tiktoken file."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = batch.fill_null("").to_pylist()
-            ids = codec(ranks_file).encode(texts)
+            batch = batch.fill_null("")
+            parts = _slices(pa.compute.utf8_length(batch).to_numpy(zero_copy_only=False), ENCODED_AT_ONCE)
+            ids = [own for part in parts for own in codec(ranks_file).encode(batch[part].to_pylist())]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
     return F.arrow_udf(run, "array<int>")(text)
