@@ -26,8 +26,8 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def long_array(values: Sequence[int]) -> Column:
-    """A constant array of longs; the optimizer folds the text form, so large arrays stay one literal."""
-    if not values:
-        return F.array().cast("array<bigint>")
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+def constant_array(values: Sequence[float], kind: str = "bigint") -> Column:
+    """A constant array of numbers; the optimizer folds the text form, so large arrays stay one literal."""
+    if not len(values):
+        return F.array().cast(f"array<{kind}>")
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")

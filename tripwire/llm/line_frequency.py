@@ -2,9 +2,9 @@
 
 Each document's lines are normalised and hashed, and a line's documents are counted per host.  Copies of
 one document must not make its lines look like boilerplate, so documents are counted by company: each line
-of a document is counted with the smallest other line hash of that document.  Copies agree on it, unrelated
-documents do not, and the *effective* number of documents, ``(sum n)^2 / sum n^2`` over the companies, stays
-near one for any number of exact copies and small for edited ones.
+of a document is counted with the smallest, and with the largest, other line hash of that document.  Copies
+agree on these, unrelated documents do not, and the *effective* number of documents, ``(sum n)^2 / sum n^2``
+over the companies, stays near one for any number of exact copies and small for edited ones.
 
 Lines above the limit are removed; a document that keeps too little of itself is rejected.
 """
@@ -73,19 +73,21 @@ def _lines(text: Column, host: Column) -> Column:
 
 
 def _line_documents(texts: DataFrame) -> DataFrame:
-    """(document, key, company) for each distinct line of a document."""
+    """(document, key, low, high) for each distinct line of a document, with its smallest and largest other line."""
     keys = F.array_sort(F.array_distinct("lines.key"))
-    company = F.when(F.col("key") == F.get("least", F.lit(0)), F.get("least", F.lit(1))).otherwise(F.get("least", F.lit(0)))
-    return (texts.select("document", keys.alias("keys"))
-            .select("document", F.slice("keys", 1, 2).alias("least"), F.explode("keys").alias("key"))
-            .select("document", "key", company.alias("company")))
+    other = lambda first, second: F.when(F.col("key") == F.get("ends", F.lit(first)), F.get("ends", F.lit(second))).otherwise(
+        F.get("ends", F.lit(first)))
+    ends = F.array(F.get("keys", F.lit(0)), F.get("keys", F.lit(1)), F.get("keys", F.size("keys") - 1), F.get("keys", F.size("keys") - 2))
+    return (texts.select("document", keys.alias("keys")).select("document", ends.alias("ends"), F.explode("keys").alias("key"))
+            .select("document", "key", other(0, 1).alias("low"), other(2, 3).alias("high")))
 
 
 def frequent_lines(lines: DataFrame, max_documents: float) -> DataFrame:
-    """Keys of the lines whose effective number of documents is above the limit."""
-    companies = lines.groupBy("key", "company").agg(F.count("*").cast("double").alias("n"))
-    spread = companies.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
-    return spread.where(F.col("n") * F.col("n") > max_documents * F.col("squares")).select("key")
+    """Keys of the lines whose effective number of documents is above the limit, by either company."""
+    company = F.explode(F.array(*[F.struct(F.lit(end).alias("end"), F.col(end).alias("line")) for end in ("low", "high")]))
+    companies = lines.select("key", company.alias("company")).groupBy("key", "company").agg(F.count("*").cast("double").alias("n"))
+    spread = companies.groupBy("key", "company.end").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
+    return spread.where(F.col("n") * F.col("n") > max_documents * F.col("squares")).select("key").distinct()
 
 
 def judge_lines(docs: DataFrame, text: str = "text", host: str = "source", max_documents: float = 20.0,

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tripwire.llm.columns import word_count
+from tripwire.llm.columns import constant_array, word_count
 from tripwire.session import materialize
 
 #: Newton steps end when every source is this close to its target, relatively.
@@ -48,13 +48,9 @@ def share_out(sizes: Sequence[int], weights: Sequence[float], total: float, most
     return targets
 
 
-def _constants(values: Sequence[float]) -> Column:
-    return F.split(F.lit(",".join(map(repr, map(float, values)))), ",").cast("array<double>")
-
-
 def _rate(tilts: Sequence[float], scales: Sequence[float], most: float) -> Column:
     """The rate of a document of ``__size`` words in source number ``__source``."""
-    at = lambda values: F.get(_constants(values), F.col("__source"))
+    at = lambda values: F.get(constant_array(list(map(float, values)), "double"), F.col("__source"))
     return F.least(F.lit(float(most)), F.exp(F.least(F.lit(50.0), at(tilts) * F.col("__size") / at(scales))))
 
 
@@ -72,7 +68,7 @@ def solve_tilts(sizes: DataFrame, sources: Sequence[Source], most: float) -> tup
     for _ in range(MAX_STEPS):
         rate = _rate(tilt, scale, most)
         words = F.col("n") * F.col("__size") * rate
-        slope = F.when(rate < most, words * F.col("__size") / F.get(_constants(scale), F.col("__source"))).otherwise(0.0)
+        slope = F.when(rate < most, words * F.col("__size") / F.get(constant_array(scale.tolist(), "double"), F.col("__source"))).otherwise(0.0)
         taken, slopes = target.copy(), np.ones(len(sources))
         for row in sizes.groupBy("__source").agg(F.sum(words).alias("words"), F.sum(slope).alias("slope")).collect():
             taken[row["__source"]], slopes[row["__source"]] = row.words, row.slope

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwire.llm.columns import bind, long_array, words
+from tripwire.llm.columns import bind, constant_array, words
 
 SHINGLE_WORDS = 5
 #: Share of the hash range below which a hash is kept.
@@ -54,7 +54,7 @@ def fingerprint(hashes: Column) -> Column:
 def _at_or_above(bounds: list[int], value: Column) -> Column:
     """How many of the sorted bounds are below ``value``, by binary search."""
     steps = F.array(*[F.lit(2 ** k) for k in reversed(range(max(1, len(bounds)).bit_length()))])
-    below = lambda at: F.coalesce(F.get(long_array(bounds), at - 1) < value, F.lit(False))
+    below = lambda at: F.coalesce(F.get(constant_array(bounds), at - 1) < value, F.lit(False))
     return F.aggregate(steps, F.lit(0), lambda at, step: F.when(below(at + step), at + step).otherwise(at))
 
 
@@ -76,7 +76,7 @@ def with_next(docs: DataFrame, order: str, columns: dict[str, str]) -> DataFrame
     bounds = sorted(r.last for r in places.groupBy(_at_or_above(guessed, F.col("place")).alias("range"))
                     .agg(F.max("place").alias("last")).collect())
     at = _at_or_above(bounds, place)
-    closes = F.get(long_array(bounds), F.col("__range")) == place
+    closes = F.get(constant_array(bounds), F.col("__range")) == place
     after = (F.col("__range") + 1) % F.lit(max(1, len(bounds)))
     spread = docs.withColumn("__range", at).select("*", F.posexplode(F.when(closes, F.array("__range", after)).otherwise(
         F.array("__range"))).alias("__guest", "__sorted_in"))

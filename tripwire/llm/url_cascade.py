@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwire.llm.columns import bind, long_array
+from tripwire.llm.columns import bind, constant_array
 from tripwire.session import materialize
 
 HASHES = 4
@@ -52,7 +52,7 @@ def _encode(keys: DataFrame, level: int) -> Level:
 
 
 def _passes(key: Column, level: int, content: Level) -> Column:
-    bits = long_array(content.bits)
+    bits = constant_array(content.bits)
     found = [F.getbit(F.get(bits, F.floor(at / 64).cast("int")), (at % 64).cast("int")) == 1
              for at in _positions(key, level, content.n_bits)]
     return found[0] & found[1] & found[2] & found[3]
