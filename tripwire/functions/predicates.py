@@ -4,6 +4,7 @@ Spark parses and analyzes every filter; this module only prepares the text:
 
 * a text column compared with a number literal is read as a trimmed decimal
   number, so ``MAC > 0`` is unknown (not an error) for a hex MAC;
+* a backslash in a ``LIKE`` pattern is an ordinary character;
 * string literals are masked while classifying a filter, so a literal that
   contains ``OR`` or ``LIKE`` stays plain text.
 """
@@ -45,13 +46,27 @@ def is_simple_comparison(text: str) -> bool:
 
 
 def _numeric_view(name: str) -> str:
-    return f"(CASE WHEN trim({name}) RLIKE '{DECIMAL_TEXT}' THEN try_cast(trim({name}) AS DOUBLE) END)"
+    pattern = DECIMAL_TEXT.replace("\\", "\\\\")  # SQL text reads a backslash as an escape
+    return f"(CASE WHEN trim({name}) RLIKE '{pattern}' THEN try_cast(trim({name}) AS DOUBLE) END)"
+
+
+def _literal_backslashes(text: str) -> str:
+    """In LIKE patterns only ``%`` and ``_`` are special: double each backslash and name another escape character."""
+    masked, pieces, last = mask_literals(text), [], 0
+    for m in re.finditer(r"(?i)\bLIKE\s+('[^']*'|\"[^\"]*\")(?!\s*ESCAPE\b)", masked):
+        pattern = text[m.start(1):m.end(1)]
+        if "\\" in pattern:
+            escape = next(c for c in "!#~^|@" + "".join(map(chr, range(0xE000, 0xF8FF))) if c not in pattern)
+            pieces += [text[last:m.start(1)], pattern.replace("\\", "\\\\"), f" ESCAPE '{escape}'"]
+            last = m.end(1)
+    return "".join(pieces) + text[last:]
 
 
 def prepare_predicate(text: str | None, schema: StructType) -> str:
     """SQL text of a rule filter ready for ``F.expr``; blank filters keep every row."""
     if is_blank(text):
         return "1=1"
+    text = _literal_backslashes(text)
     text_columns = {f.name.lower() for f in schema.fields if isinstance(f.dataType, StringType)}
     masked = mask_literals(text)
     pattern = re.compile(

@@ -25,6 +25,8 @@ from pyspark.sql.types import (
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An integer as text: optional minus, digits only.
 INTEGER_TEXT = r"^-?[0-9]+$"
+# How a very large or small double prints: sign, first digit, other digits, exponent.
+SCIENTIFIC_TEXT = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
 
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 
@@ -46,12 +48,17 @@ def finite_or_null(c: Column) -> Column:
 
 
 def number_text(c: Column) -> Column:
-    """Shortest decimal text of a number, without a trailing '.0' (78, 33.75, -3)."""
+    """Shortest decimal text of a number, never in scientific form, without a trailing '.0' (78, 33.75, 0.0005)."""
     d = c.cast("double")
-    integral = (d == F.floor(d)) & (F.abs(d) < F.lit(1e15))
-    return F.when(d.isNull(), F.lit(None).cast("string")).when(
-        integral, d.cast("bigint").cast("string")
-    ).otherwise(d.cast("string"))
+    text = d.cast("string")
+    sign, first, rest, exponent = [F.regexp_extract(text, SCIENTIFIC_TEXT, k) for k in (1, 2, 3, 4)]
+    digits = F.regexp_replace(F.concat(first, rest), "0+$", "")
+    point = exponent.try_cast("int") + 1  # digits before the decimal point
+    plain = F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)).when(
+        point >= F.length(digits), F.rpad(digits, point, "0")).otherwise(
+        F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits))))
+    return F.when(d == 0, F.lit("0")).when(text.contains("E"), F.concat(sign, plain)).otherwise(
+        F.regexp_replace(text, r"\.0$", ""))
 
 
 def text_form(c: Column, dt: DataType) -> Column:

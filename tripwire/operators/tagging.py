@@ -14,6 +14,7 @@ same aggregation as the statistics.
 
 from __future__ import annotations
 
+from functools import reduce
 from math import gcd
 
 from pyspark.sql import Column, DataFrame
@@ -60,6 +61,10 @@ def group_column(schema: StructType, rule: dict) -> Column:
     return json_text_array(parts)
 
 
+#: Rules whose filters are evaluated in one pass over the events.
+RULES_AT_ONCE = 250
+
+
 def window_geometry(range_ms: int, slide_ms: int | None = None) -> tuple[int, int, int]:
     """(size, slide, slot) of a rule's windows: the slide is one minute, or the range when shorter."""
     slide = slide_ms if slide_ms is not None else (MINUTE_MS if range_ms >= MINUTE_MS else range_ms)
@@ -84,7 +89,7 @@ def _tag(rule_id, spine_class, slot_ms, member, matched, measure, group_key) ->
 
 def tag_column(schema: StructType, rules: list[dict], spine_slots: list[int] | None = None,
                slot_ms: dict | None = None) -> Column:
-    """Array of the tags an event receives: one per matching rule, plus one per spine class."""
+    """Array with a tag for each rule, null where its filter drops the event, and one per spine class."""
     elements = []
     for r in rules:
         member = member_column(schema, r)
@@ -100,14 +105,19 @@ def tag_column(schema: StructType, rules: list[dict], spine_slots: list[int] | N
     if not elements:
         return F.array().cast("array<struct<rule_id:bigint,spine_class:int,slot_ms:bigint,member:string,"
                               "matched:boolean,measure:double,group_key:string>>")
-    return F.filter(F.array(*elements), lambda x: x.isNotNull())
+    return F.array(*elements)
 
 
 def tag_events(events: DataFrame, rules: list[dict], keep: tuple[str, ...] = ("msg_id", "event_ts"),
                spine_slots: list[int] | None = None, slot_ms: dict | None = None) -> DataFrame:
-    """One row per (tag, event): the event's kept columns plus the tag's fields."""
-    tags = tag_column(events.schema, rules, spine_slots, slot_ms)
-    return events.select(*keep, F.inline(tags))
+    """One row per (tag, event): the event's kept columns plus the tag's fields.
+
+    Rules are compiled a chunk at a time, so a rule file of any length keeps the generated code small.
+    """
+    chunks = [rules[k:k + RULES_AT_ONCE] for k in range(0, len(rules), RULES_AT_ONCE)] or [[]]
+    tagged = [events.select(*keep, F.inline(tag_column(events.schema, own, None if k else spine_slots, slot_ms)))
+              for k, own in enumerate(chunks)]
+    return reduce(DataFrame.union, tagged).where(F.col("slot_ms").isNotNull())
 
 
 def matching_pairs(events: DataFrame, rules: list[dict]) -> DataFrame:

@@ -74,18 +74,21 @@ PAYLOAD_SCHEMA = StructType(
     [StructField(n, StringType()) for n in
      ["createdTime", "owner", "tableName", "operationType", "rowid", "columnNum", "scn", "seqid", "tranid", "opTs",
       "loaderTime", "name", "IP", "MAC", "sex"]]
-    + [StructField("afterColumnList", ArrayType(MapType(StringType(), StringType()))),
-       StructField("_corrupt", StringType())]
+    + [StructField("afterColumnList", StringType()), StructField("_corrupt", StringType())]
 )
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
+IMAGES_SCHEMA = ArrayType(MapType(StringType(), StringType()))
+# Event times from year 1 to year 9999, in epoch milliseconds.
+EARLIEST_MS, LATEST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def _integer(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
-def _images(arr: Column) -> Column:
-    sorted_maps = F.transform(arr, lambda m: F.map_from_entries(F.array_sort(F.map_entries(m))))
+def _images(text: Column) -> Column:
+    """Row images with sorted fields; only queries that use them parse the long list of fields."""
+    sorted_maps = F.transform(F.from_json(text, IMAGES_SCHEMA), lambda m: F.map_from_entries(F.array_sort(F.map_entries(m))))
     return F.coalesce(F.to_json(sorted_maps), F.lit("[]"))
 
 
@@ -99,9 +102,12 @@ def parse_payload(records: DataFrame, text_col: str = "payload") -> DataFrame:
     parsed = records.withColumn("_j", F.from_json(text, PAYLOAD_SCHEMA, _JSON_OPTIONS))
     parsed = parsed.select(*records.columns, F.inline(F.array(F.struct(F.col("_j").alias("_j")))))
     ct_ms = _integer(F.col("_j.createdTime"))
-    is_object = text.isNotNull() & F.ltrim(text).startswith("{") & F.col("_j").isNotNull() \
-        & F.col("_j._corrupt").isNull()
-    reason = F.when(~is_object, F.lit("bad_json")).when(ct_ms.isNull(), F.lit("bad_time"))
+    # Followed by a zero in an array, one object gives two elements; text after it breaks the array.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+    is_object = text.isNotNull() & F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & F.col("_j").isNotNull() \
+        & F.col("_j._corrupt").isNull() & alone
+    in_time = F.coalesce(ct_ms.between(EARLIEST_MS, LATEST_MS), F.lit(False))
+    reason = F.when(~is_object, F.lit("bad_json")).when(~in_time, F.lit("bad_time"))
     return parsed.withColumn("_ct_ms", ct_ms).withColumn("_reason", reason)
 
 

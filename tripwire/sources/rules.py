@@ -55,9 +55,6 @@ OTHER_ALERT_TYPE = "ColumnStatsAlert"
 VALIDATION_TIME_PATTERN = "yyyy-MM-dd HH[:mm[:ss]]"
 
 MEASURED_STATS = ("sum", "avg", "min", "max", "baseline")
-# Rule-derived tables (rules, window geometries, payload fields) are broadcast to every task; the rule
-# file is configuration, and this bound keeps those tables small whatever the data volume.
-MAX_RULES = 10_000
 
 RULE_COLUMNS = [
     "rule_id", "rule_line", "name", "status", "validation_time", "alert_type", "filter_info", "time_num",
@@ -154,8 +151,7 @@ def filter_error(spark: SparkSession, text: str | None, probe: DataFrame | None
     try:
         probe.where(F.expr(prepare_predicate(text, EVENT_SCHEMA))).schema
     except Exception as exc:  # any analysis failure rejects the rule, never the job
-        first = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-        return f"filter is not a valid predicate: {first[:200]}"
+        return f"filter is not a valid predicate: {str(exc).strip() or type(exc).__name__}"
     return None
 
 
@@ -176,17 +172,17 @@ def load_rules(spark: SparkSession, raw: DataFrame) -> RuleSet:
     lines = normalized_lines(raw)
     candidates = [r.asDict() for r in lines.where(F.col("error").isNull()).select("rule_line", "filter_info").collect()]
     probe = spark.createDataFrame([], EVENT_SCHEMA)
-    bad = [(r["rule_line"], filter_error(spark, r["filter_info"], probe)) for r in candidates]
-    bad = [b for b in bad if b[1] is not None]
+    errors = {text: filter_error(spark, text, probe) for text in {r["filter_info"] for r in candidates}}
+    bad = [(r["rule_line"], errors[r["filter_info"]]) for r in candidates if errors[r["filter_info"]]]
     bad_df = spark.createDataFrame(bad, "rule_line bigint, filter_error string")
     checked = (
-        lines.join(F.broadcast(bad_df), "rule_line", "left")
+        lines.join(bad_df, "rule_line", "left")
         .withColumn("error", F.coalesce("error", "filter_error"))
         .drop("filter_error")
     )
     valid = checked.where(F.col("error").isNull())
     latest = valid.groupBy("rule_id").agg(F.max("rule_line").alias("_winner"))
-    ranked = checked.join(F.broadcast(latest), "rule_id", "left")
+    ranked = checked.join(latest, "rule_id", "left")
     table = ranked.where(F.col("error").isNull() & (F.col("rule_line") == F.col("_winner"))).select(*RULE_COLUMNS)
     rejects = ranked.where(F.col("error").isNotNull() | (F.col("rule_line") != F.col("_winner"))).select(
         "rule_line",
@@ -196,10 +192,8 @@ def load_rules(spark: SparkSession, raw: DataFrame) -> RuleSet:
         F.coalesce(F.col("error"), F.concat(F.lit("id is redefined on line "), F.col("_winner").cast("string")))
         .alias("error"),
     )
-    # The valid rules are few; keep them as a local table so later plans do not re-run validation.
-    collected = table.limit(MAX_RULES + 1).collect()
-    if len(collected) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} valid rules: split the rule file across jobs")
+    # The rules are configuration; keep them as a local table so later plans do not re-run validation.
+    collected = table.collect()
     local = spark.createDataFrame(collected, table.schema)
     rows = []
     for r in collected:
