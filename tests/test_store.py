@@ -66,3 +66,21 @@ def test_backfill_replaces_whole_days(spark, small, scratch):
     assert stored.exceptAll(expected).count() == 0
     assert stored.where(F.col("day").between(F.lit("2024-01-15").cast("date"), F.lit("2024-01-21").cast("date"))) \
         .count() > 0
+
+
+def test_compacting_twice_keeps_the_older_days(spark, medium, scratch):
+    from tripwire.plans.rollups import compact_store
+
+    first, daily = f"{scratch}/first", f"{scratch}/daily"
+    for name in ("alert_rules", "rollup_cells"):
+        spark.read.parquet(f"{medium}/{name}.parquet").write.parquet(f"{first}/{name}.parquet")
+    second = f"{scratch}/second"
+    spark.read.parquet(f"{medium}/alert_rules.parquet").write.parquet(f"{second}/alert_rules.parquet")
+    compact_store(spark, first, f"{second}/rollup_cells.parquet", daily)
+    rows = lambda: sorted(map(repr, spark.read.parquet(daily).drop("total", "daily_avg").collect()))
+    before = rows()
+    kept = spark.read.parquet(f"{second}/rollup_cells.parquet")
+    assert 0 < kept.count() < spark.read.parquet(f"{first}/rollup_cells.parquet").count()
+    compact_store(spark, second, f"{scratch}/third", daily)
+    assert rows() == before
+    assert spark.read.parquet(f"{scratch}/third").count() == kept.count()

@@ -27,18 +27,20 @@ def current_members(members: DataFrame) -> DataFrame:
     return members.select(*MEMBER_COLUMNS).dropDuplicates(["rule_id", "bucket", "member"])
 
 
-def scan_cells(cells: DataFrame, rule_id: int, start, stop) -> DataFrame:
-    """One rule's current cells with ``start <= bucket < stop``.
+def in_range(table: DataFrame, start, stop) -> DataFrame:
+    """Stored rows with ``start <= bucket < stop``, before their latest write is resolved.
 
-    The ``day`` predicate lets a store partitioned by day skip whole partitions,
-    and both predicates reach the Parquet scan before the latest write is resolved.
+    The ``day`` predicate lets a store partitioned by day skip whole partitions, and both
+    predicates reach the Parquet scan.
     """
     start_ts, stop_ts = F.lit(start).cast("timestamp"), F.lit(stop).cast("timestamp")
-    pruned = cells.where(
-        (F.col("rule_id") == rule_id)
-        & (F.col("day") >= F.to_date(start_ts)) & (F.col("day") <= F.to_date(stop_ts))
-        & (F.col("bucket") >= start_ts) & (F.col("bucket") < stop_ts))
-    return current_cells(pruned).select(*CELL_COLUMNS)
+    return table.where((F.col("day") >= F.to_date(start_ts)) & (F.col("day") <= F.to_date(stop_ts))
+                       & (F.col("bucket") >= start_ts) & (F.col("bucket") < stop_ts))
+
+
+def scan_cells(cells: DataFrame, rule_id: int, start, stop) -> DataFrame:
+    """One rule's current cells with ``start <= bucket < stop``."""
+    return current_cells(in_range(cells, start, stop).where(F.col("rule_id") == rule_id)).select(*CELL_COLUMNS)
 
 
 def write_store(df: DataFrame, path: str) -> None:

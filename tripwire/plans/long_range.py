@@ -7,6 +7,8 @@ range, for one point in time or a whole grid of them in the same job.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from ..functions.periods import period_start, previous_period
 from ..operators.alerts import band_section, compare, is_active, payload_column
 from ..operators.baselines import baseline_history
 from ..operators.merges import Grid, Merged, hourly_grid, merge_cells
-from ..operators.store import CELL_COLUMNS, MEMBER_COLUMNS, current_cells, current_members, read_store, scan_cells, \
+from ..operators.store import CELL_COLUMNS, MEMBER_COLUMNS, current_cells, current_members, in_range, read_store, scan_cells, \
     write_store
 from .inputs import Inputs
 
@@ -84,7 +86,8 @@ def period_lookback(spark: SparkSession, folder: str, points: list[str] | None =
         .alias("x")).select("as_of", "x.rule_id", "x.r")
     periods = periods.select("as_of", "rule_id", F.timestamp_seconds(minute - F.col("r")).alias("period_start"),
                              F.timestamp_seconds(minute + 60).alias("period_end"))
-    cells = _cells(inp).select("rule_id", "bucket", "n")
+    needed = _read_range(points or LOOKBACK_POINTS, max([r["range_seconds"] for r in rules] or [0]))
+    cells = current_cells(in_range(inp.table("rollup_cells"), *needed)).select("rule_id", "bucket", "n")
     hit = cells.join(F.broadcast(periods), "rule_id").where(
         (F.col("bucket") >= F.col("period_start")) & (F.col("bucket") < F.col("period_end")))
     counted = hit.groupBy("as_of", "rule_id").agg(F.count(F.lit(1)).alias("cells"), F.sum("n").alias("n"))
@@ -125,8 +128,23 @@ def period_last_month(spark: SparkSession, folder: str, points: list[str] | None
 
 # ---- merges ------------------------------------------------------------------------------------
 
+def _read_range(points: list[str], seconds_before: int) -> tuple[datetime, datetime]:
+    """The stretch of the store that evaluations at these points, looking back so far, can read."""
+    times = [datetime.fromisoformat(p).replace(tzinfo=timezone.utc) for p in points]
+    return min(times) - timedelta(seconds=seconds_before + 60), max(times) + timedelta(seconds=60)
+
+
+def _grid_range(grid: Grid, seconds_before: int) -> tuple[datetime, datetime]:
+    first, after = _read_range([grid.start], seconds_before)
+    return first, after + timedelta(seconds=grid.step_seconds * (grid.count - 1))
+
+
 def _merged(inp: Inputs, types: tuple[str, ...], grid: Grid, members: bool = False) -> Merged:
-    return merge_cells(inp.spark, _cells(inp), _members(inp) if members else None, _store_rules(inp, *types), grid)
+    rules = _store_rules(inp, *types)
+    needed = _grid_range(grid, max([r["range_seconds"] for r in rules] or [0]))
+    read = lambda name, current: current(in_range(inp.table(name), *needed))
+    return merge_cells(inp.spark, read("rollup_cells", current_cells),
+                       read("rollup_members", current_members) if members else None, rules, grid)
 
 
 def merge_values(m: Merged, stats_type: str) -> DataFrame:
@@ -170,9 +188,11 @@ merge_value_count = _merge("value_count")
 merge_group_count = _merge("group_count")
 
 
-def _baseline_pairs(inp: Inputs, m: Merged) -> DataFrame:
+def _baseline_pairs(inp: Inputs, m: Merged, grid: Grid) -> DataFrame:
     current = merge_values(m, "baseline")
-    history = baseline_history(_cells(inp), inp.rules.table)
+    # The longest period looked back to is the previous month, which starts at most 62 days before.
+    stored = in_range(inp.table("rollup_cells"), *_grid_range(grid, 62 * 86_400))
+    history = baseline_history(current_cells(stored), inp.rules.table)
     kinds = F.broadcast(inp.rules.table.where(F.col("stats_type") == "baseline").select("rule_id", "baseline_range"))
     prev_start, _ = previous_period(F.col("as_of"), F.col("baseline_range"))
     return current.join(kinds, "rule_id").withColumn("period_start", prev_start).join(
@@ -183,7 +203,8 @@ def _baseline_pairs(inp: Inputs, m: Merged) -> DataFrame:
 def baseline_from_rollups(spark: SparkSession, folder: str) -> DataFrame:
     """Recent and historical averages of baseline rules, both from stored partials, every hour."""
     inp = Inputs(spark, folder)
-    return _baseline_pairs(inp, _merged(inp, ("baseline",), hourly_grid(*BASELINE_GRID)))
+    grid = hourly_grid(*BASELINE_GRID)
+    return _baseline_pairs(inp, _merged(inp, ("baseline",), grid), grid)
 
 
 def long_range(inp: Inputs, grid: Grid) -> DataFrame:
@@ -199,7 +220,7 @@ def long_range(inp: Inputs, grid: Grid) -> DataFrame:
                 "rule_id", "as_of", "group_key", F.col("n").cast("double").alias("final_value"),
                 F.lit(None).cast("double").alias("baseline_value"))
         elif t == "baseline":
-            df = _baseline_pairs(inp, m).withColumn("group_key", F.lit("[]"))
+            df = _baseline_pairs(inp, m, grid).withColumn("group_key", F.lit("[]"))
         else:
             ids = [r["rule_id"] for r in _store_rules(inp, t)]
             df = merge_values(m, t).where(F.col("rule_id").isin(ids)).withColumn("group_key", F.lit("[]")) \

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +42,10 @@ def silence_alerts(spark: SparkSession, folder: str, first: str = SILENCE_GRID[0
     t0 = spark.range(1).select(F.unix_millis(F.lit(first).cast("timestamp")).alias("t")).first()["t"]
     step = grid.step_seconds * 1000
     geo = spark.createDataFrame(
-        [(r["rule_id"], r["range_seconds"] * 1000, step, t0 - r["range_seconds"] * 1000, grid.count - 1)
-         for r in rules], "rule_id bigint, _W bigint, _L bigint, _off bigint, _kmax bigint")
+        [(r["rule_id"], r["range_seconds"] * 1000, step, t0 - r["range_seconds"] * 1000, grid.count - 1,
+          gcd(r["range_seconds"] * 1000, step)) for r in rules],
+        "rule_id bigint, _W bigint, _L bigint, _off bigint, _kmax bigint, _slot bigint")
+    # Events are summed up per slot, the longest stretch that divides all windows of a rule.
     gb = F.broadcast(geo)
     tagged = tag_events(inp.events, rules, keep=("event_ts",), slot_ms={r["rule_id"]: 1000 for r in rules})
     # Distinct rules see nothing when no counted value is present; value-count rules when nothing matches.
@@ -51,7 +55,8 @@ def silence_alerts(spark: SparkSession, folder: str, first: str = SILENCE_GRID[0
             .when(kind == "value_count", F.col("matched").cast("int"))
             .otherwise(F.when(F.col("member").isNotNull(), 1).otherwise(0)))
     shifted = tagged.join(gb, "rule_id").select(
-        "rule_id", "_W", (F.unix_millis("event_ts") - F.col("_off")).alias("_u"), seen.alias("seen"))
+        "rule_id", "_W", (F.floor((F.unix_millis("event_ts") - F.col("_off")) / F.col("_slot")) * F.col("_slot")).alias("_u"),
+        seen.alias("seen"))
     slots = shifted.groupBy("rule_id", "_W", "_u").agg(F.sum("seen").alias("seen"))
     queries = gb.select("rule_id", "_W", "_L", F.explode(F.sequence(F.lit(0).cast("bigint"), "_kmax")).alias("_k"))
     counted = window_values(slots, queries, ["rule_id"], {"seen": "sum"})

@@ -21,8 +21,9 @@ from ..operators.rollups import (
     minute_partials,
     store_rules,
 )
-from ..operators.store import current_cells
+from ..operators.store import CELL_COLUMNS, current_cells, in_range
 from ..operators.tagging import tag_events
+from ..sources.tables import read_table
 from .inputs import Inputs
 
 BACKFILL_DAYS = ("2024-01-15", "2024-01-21")
@@ -78,7 +79,7 @@ def rollup_daily(spark: SparkSession, folder: str, end_day: str = COMPACTION_END
     """Current cells compacted to days within the retention, with daily averages."""
     inp = Inputs(spark, folder)
     first = (date.fromisoformat(end_day) - timedelta(days=retention_days)).isoformat()
-    return daily_cells(current_cells(inp.table("rollup_cells")), first, end_day)
+    return daily_cells(current_cells(in_range(inp.table("rollup_cells"), first, end_day)), first, end_day)
 
 
 def rollup_reconcile(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,14 +184,15 @@ def rollup_compaction(spark: SparkSession, folder: str, end: str = COMPACTION_EN
 
 def compact_store(spark: SparkSession, folder: str, minute_store: str, daily_store: str,
                   end: str = COMPACTION_END, retention_days: int = RETENTION_DAYS) -> None:
-    """Write the daily table for the retention period and rewrite the minute store keeping only recent minutes.
+    """Write the store's days to the daily table, and those that rules still read by the minute to the minute store.
 
-    Both outputs are written by Spark into folders the caller names; the minute store keeps
-    the days that still hold minute cells, so older minute partitions are no longer part of it.
+    Both outputs are folders the caller names.  Only days of which the store holds minute cells are replaced in
+    the daily table, and a day is kept by the minute whole or not at all; so compacting a compacted store again
+    keeps its older days as they are.
     """
-    first = (date.fromisoformat(end) - timedelta(days=retention_days)).isoformat()
-    daily = rollup_daily(spark, folder, end, retention_days)
-    daily.write.mode("overwrite").partitionBy("day").parquet(daily_store)
-    recent = rollup_compaction(spark, folder, end, retention_days).withColumn("written_at", F.current_timestamp())
-    recent.where(F.col("day") >= F.lit(first).cast("date")).write.mode("overwrite") \
-        .partitionBy("day", "rule_id").parquet(minute_store)
+    rollup_daily(spark, folder, end, retention_days).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(daily_store)
+    longest = longest_store_range(Inputs(spark, folder).rules.rows)
+    first = F.to_date(F.timestamp_seconds(F.unix_seconds(F.lit(end).cast("timestamp")) - F.lit(longest)))
+    recent = current_cells(read_table(spark, folder, "rollup_cells").where(F.col("day") >= first))
+    recent.select(*CELL_COLUMNS).write.mode("overwrite").partitionBy("day", "rule_id").parquet(minute_store)
