@@ -40,9 +40,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     ranks = queries.tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = docs.select("doc_id", "source", "text", recursive_bpe.encode(F.col("text"), ranks).alias("token_ids"))
-    same = recursive_bpe.decode(F.col("token_ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", same.alias("round_trip"))
+    coded = docs.select("doc_id", "source", "text", recursive_bpe.round_trip(F.col("text"), ranks).alias("coded"))
+    same = F.col("coded.bytes") == F.coalesce("text", F.lit("")).cast("binary")
+    return coded.select("doc_id", "source", F.size("coded.ids").cast("long").alias("n_tokens"),
+                        F.col("coded.ids").alias("token_ids"), same.alias("round_trip"))
 
 
 STAGES = [

@@ -208,7 +208,9 @@ def test_token_ids_and_round_trip(docs, empty):
     for row in encoded.select("text", "ids", recursive_bpe.decode(encoded.ids, RANKS).alias("bytes")).collect():
         assert row.ids == library.encode_ordinary(row.text or "")
         assert bytes(row.bytes) == (row.text or "").encode()
-    assert empty.select(recursive_bpe.encode(empty.text, RANKS)).count() == 0
+    for row in docs.select("text", recursive_bpe.round_trip(docs.text, RANKS).alias("coded")).collect():
+        assert (row.coded.ids, bytes(row.coded.bytes)) == (library.encode_ordinary(row.text or ""), (row.text or "").encode())
+    assert empty.select(recursive_bpe.round_trip(empty.text, RANKS)).collect() == []
 
 
 def test_token_counts_are_those_of_the_library(docs):

@@ -91,11 +91,11 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = read_table(spark, folder, "documents").select("doc_id", recursive_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(recursive_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    coded = read_table(spark, folder, "documents").select("doc_id", recursive_bpe.round_trip(F.col("text"), ranks).alias("coded"))
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("coded.bytes", 256).alias("decoded_sha256"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

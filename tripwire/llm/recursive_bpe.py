@@ -27,9 +27,9 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 #: The character of token 0; the others follow.  Token characters are never mixed with those of a text.
 FIRST = 0x10000
 #: Pieces that a Python worker remembers; beyond it forgets them all and goes on.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 #: Characters that are encoded, and tokens that are decoded, at a time.
-ENCODED_AT_ONCE = 4_000_000
+ENCODED_AT_ONCE = 2_000_000
 DECODED_AT_ONCE = 1_000_000
 
 CONTRACT = """
@@ -109,15 +109,24 @@ def _slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         yield slice(int(start), int(end))
 
 
+def _encoded(batch: pa.Array, ranks_file: bytes) -> Iterator[pa.ListArray]:
+    batch = batch.fill_null("")
+    for part in _slices(pa.compute.utf8_length(batch).to_numpy(zero_copy_only=False), ENCODED_AT_ONCE):
+        ids = codec(ranks_file).encode(batch[part].to_pylist())
+        yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids))
+
+
+def _decoded(ids: pa.ListArray, ranks_file: bytes) -> Iterator[pa.Array]:
+    sizes = pa.compute.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)
+    for part in _slices(sizes, DECODED_AT_ONCE):
+        yield pa.array(codec(ranks_file).decode(ids[part]), pa.binary())
+
+
 def encode(text: Column, ranks_file: bytes) -> Column:
     """Token ids of each text, an empty array for null and empty texts.  ``ranks_file``: content of a .tiktoken file."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            batch = batch.fill_null("")
-            parts = _slices(pa.compute.utf8_length(batch).to_numpy(zero_copy_only=False), ENCODED_AT_ONCE)
-            ids = [own for part in parts for own in codec(ranks_file).encode(batch[part].to_pylist())]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+            yield from _encoded(batch, ranks_file)
     return F.arrow_udf(run, "array<int>")(text)
 
 
@@ -125,7 +134,15 @@ def decode(ids: Column, ranks_file: bytes) -> Column:
     """The bytes that token ids stand for, empty for null and empty arrays.  Ids outside the vocabulary stand for nothing."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sizes = pa.compute.list_value_length(batch).fill_null(0).to_numpy(zero_copy_only=False)
-            parts = [codec(ranks_file).decode(batch[part]) for part in _slices(sizes, DECODED_AT_ONCE)]
-            yield pa.array([text for part in parts for text in part], pa.binary())
+            yield from _decoded(batch, ranks_file)
     return F.arrow_udf(run, "binary")(ids)
+
+
+def round_trip(text: Column, ranks_file: bytes) -> Column:
+    """Struct of a text's ``ids``, as by ``encode``, and the ``bytes`` that they decode to, with one vocabulary in memory."""
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for ids in _encoded(batch, ranks_file):
+                texts = pa.concat_arrays(list(_decoded(ids, ranks_file)))
+                yield pa.StructArray.from_arrays([ids, texts], ["ids", "bytes"])
+    return F.arrow_udf(run, "struct<ids:array<int>,bytes:binary>")(text)
