@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +65,7 @@ def codewords(n: int) -> np.ndarray:
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
-            texts = batch.filter(pa.compute.equal(batch["lang"], language))["text"]
+            texts = batch.filter(pc.equal(batch["lang"], language))["text"]
             counts = np.zeros(BUCKETS)
             for text in texts:
                 counts += np.log1p(np.bincount(ngram_buckets(text.as_py()), minlength=BUCKETS))

@@ -16,6 +16,7 @@ from functools import lru_cache
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -111,13 +112,13 @@ def _slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def _encoded(batch: pa.Array, ranks_file: bytes) -> Iterator[pa.ListArray]:
     batch = batch.fill_null("")
-    for part in _slices(pa.compute.utf8_length(batch).to_numpy(zero_copy_only=False), ENCODED_AT_ONCE):
+    for part in _slices(pc.utf8_length(batch).to_numpy(zero_copy_only=False), ENCODED_AT_ONCE):
         ids = codec(ranks_file).encode(batch[part].to_pylist())
         yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids))
 
 
 def _decoded(ids: pa.ListArray, ranks_file: bytes) -> Iterator[pa.Array]:
-    sizes = pa.compute.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)
+    sizes = pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)
     for part in _slices(sizes, DECODED_AT_ONCE):
         yield pa.array(codec(ranks_file).decode(ids[part]), pa.binary())
 
