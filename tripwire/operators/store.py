@@ -43,13 +43,18 @@ def scan_cells(cells: DataFrame, rule_id: int, start, stop) -> DataFrame:
     return current_cells(in_range(cells, start, stop).where(F.col("rule_id") == rule_id)).select(*CELL_COLUMNS)
 
 
+def gathered(df: DataFrame) -> DataFrame:
+    """Rows of a (day, rule) partition brought together, so each gets few files; Spark splits the large ones."""
+    return df.hint("rebalance", F.col("day"), F.col("rule_id"))
+
+
 def write_store(df: DataFrame, path: str) -> None:
     """Write cells or members partitioned by day and rule, replacing the (day, rule) partitions written.
 
     Dynamic partition overwrite makes the write idempotent: writing the same rows twice
     leaves one copy, and partitions not present in ``df`` are untouched.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (gathered(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "rule_id").parquet(path))
 
 

@@ -187,8 +187,8 @@ def baseline_band(spark: SparkSession, folder: str) -> DataFrame:
         "rule_id", "window_start", "window_end", "final_value", "baseline_value", "section")
 
 
-def _fired(inp: Inputs, ws: WindowStats) -> DataFrame:
-    """Every firing (rule, window, group): thresholds for statistics, bands for baselines, in one pass.
+def judged(inp: Inputs, ws: WindowStats) -> DataFrame:
+    """Every (rule, window, group) and whether it fires: thresholds for statistics, bands for baselines, in one pass.
 
     All statistics come out of one union; baseline rows find their history with one join
     (the history holds a row per rule and period, so adaptive execution broadcasts it).
@@ -210,8 +210,12 @@ def _fired(inp: Inputs, ws: WindowStats) -> DataFrame:
     band = band_section(F.col("final_value"), F.col("baseline_value"), F.col("baseline_min"), F.col("baseline_max"))
     fires = F.when(F.col("stats_type") == "baseline", band == F.col("baseline_section")).otherwise(
         compare(F.col("final_value"), F.col("compare_type"), F.col("threshold")))
-    return joined.where(F.coalesce(fires, F.lit(False))).select(
-        "rule_id", "window_start", "window_end", "group_key", "final_value", "baseline_value")
+    return joined.select("rule_id", "window_start", "window_end", "group_key", "final_value", "baseline_value",
+                         F.coalesce(fires, F.lit(False)).alias("fired"))
+
+
+def _fired(inp: Inputs, ws: WindowStats) -> DataFrame:
+    return judged(inp, ws).where("fired").drop("fired")
 
 
 def alert_payload(spark: SparkSession, folder: str) -> DataFrame:

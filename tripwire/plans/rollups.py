@@ -21,7 +21,7 @@ from ..operators.rollups import (
     minute_partials,
     store_rules,
 )
-from ..operators.store import CELL_COLUMNS, current_cells, in_range
+from ..operators.store import CELL_COLUMNS, current_cells, gathered, in_range
 from ..operators.tagging import tag_events
 from ..sources.tables import read_table
 from .inputs import Inputs
@@ -195,4 +195,4 @@ def compact_store(spark: SparkSession, folder: str, minute_store: str, daily_sto
     longest = longest_store_range(Inputs(spark, folder).rules.rows)
     first = F.to_date(F.timestamp_seconds(F.unix_seconds(F.lit(end).cast("timestamp")) - F.lit(longest)))
     recent = current_cells(read_table(spark, folder, "rollup_cells").where(F.col("day") >= first))
-    recent.select(*CELL_COLUMNS).write.mode("overwrite").partitionBy("day", "rule_id").parquet(minute_store)
+    gathered(recent.select(*CELL_COLUMNS)).write.mode("overwrite").partitionBy("day", "rule_id").parquet(minute_store)
