@@ -80,6 +80,18 @@ def test_shared_lines_go_but_copies_stay(spark):
         assert row.left == "\n".join(own[k] if k < 40 else chrome[k - 40][2:] if k < 80 else copied)
 
 
+@pytest.mark.parametrize("shared, own", [(5, 2), (10, 4), (20, 2)])
+def test_templates_of_many_lines_go_but_edited_copies_stay(spark, shared, own):
+    draw = random.Random(shared)
+    template = [sentence(draw, 12) for _ in range(shared)]
+    pages = ["\n".join([*template, *(sentence(draw, 12) for _ in range(own))]) for _ in range(200)]
+    original = [sentence(draw, 12) for _ in range(20)]
+    copies = ["\n".join(line + f" edit{k}" * (n == k % 20) for n, line in enumerate(original)) for k in range(200)]
+    table = spark.createDataFrame([(k, t, "h") for k, t in enumerate(pages + copies)], "doc_id long, text string, source string")
+    for row in line_frequency.judge_lines(table).collect():
+        assert len(row.removed_lines or ()) == (shared if row.doc_id < 200 else 0)
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, docs, empty):
     draw = random.Random(2)
     rows = [(k, draw.choice(["b", "a", "c", None]), int(draw.expovariate(1 / 300))) for k in range(3000)]

@@ -1,10 +1,9 @@
 """Quality rules from line frequencies: lines that many documents of a host share are boilerplate.
 
 Each document's lines are normalised and hashed, and a line's documents are counted per host.  Copies of
-one document must not make its lines look like boilerplate, so documents are counted by company: each line
-of a document is counted with the smallest, and with the largest, other line hash of that document.  Copies
-agree on these, unrelated documents do not, and the *effective* number of documents, ``(sum n)^2 / sum n^2``
-over the companies, stays near one for any number of exact copies and small for edited ones.
+one document must not make its lines look like boilerplate, so near-copies count as one document: each document
+is compared, word by word, with the first document of every line that it holds, and counts as the first one that
+it is nearly equal to.  Documents that share a template but have some lines of their own all count.
 
 Lines above the limit are removed; a document that keeps too little of itself is rejected.
 """
@@ -20,6 +19,10 @@ from tripwire.session import materialize
 #: Words in a window that counts as repeated when it occurs twice.
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
+#: Word hashes kept of a document to compare it with others.
+SKETCH_WORDS = 32
+#: Share of distinct words that near-copies have in common.  Below it, two lines beside a template of twenty make another document.
+NEAR_COPY = 0.9
 
 
 def _repeated_words(text: Column) -> Column:
@@ -72,29 +75,46 @@ def _lines(text: Column, host: Column) -> Column:
     return F.filter(F.transform(F.transform(F.split(text, "\n"), _normalised), described), lambda x: x["n_chars"] > 0)
 
 
-def _line_documents(texts: DataFrame) -> DataFrame:
-    """(document, key, low, high) for each distinct line of a document, with its smallest and largest other line."""
-    keys = F.array_sort(F.array_distinct("lines.key"))
-    other = lambda first, second: F.when(F.col("key") == F.get("ends", F.lit(first)), F.get("ends", F.lit(second))).otherwise(
-        F.get("ends", F.lit(first)))
-    ends = F.array(F.get("keys", F.lit(0)), F.get("keys", F.lit(1)), F.get("keys", F.size("keys") - 1), F.get("keys", F.size("keys") - 2))
-    return (texts.select("document", keys.alias("keys")).select("document", ends.alias("ends"), F.explode("keys").alias("key"))
-            .select("document", "key", other(0, 1).alias("low"), other(2, 3).alias("high")))
+def _word_sketch(text: Column) -> Column:
+    """The smallest hashes of a text's words, in order."""
+    return F.slice(F.sort_array(F.array_distinct(F.transform(words(text), lambda w: F.hash(w)))), 1, SKETCH_WORDS)
 
 
-def frequent_lines(lines: DataFrame, max_documents: float) -> DataFrame:
-    """Keys of the lines whose effective number of documents is above the limit, by either company."""
-    company = F.explode(F.array(*[F.struct(F.lit(end).alias("end"), F.col(end).alias("line")) for end in ("low", "high")]))
-    companies = lines.select("key", company.alias("company")).groupBy("key", "company").agg(F.count("*").cast("double").alias("n"))
-    spread = companies.groupBy("key", "company.end").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
-    return spread.where(F.col("n") * F.col("n") > max_documents * F.col("squares")).select("key").distinct()
+def _likeness(a: Column, b: Column) -> Column:
+    """Estimated share of distinct words that two sketched texts have in common."""
+    union = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH_WORDS)
+    return F.size(F.array_intersect(union, F.array_intersect(a, b))) / F.size(union)
+
+
+def _near_copies(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """(document, original) for each document that nearly equals the first document of one of its lines."""
+    pairs = lines.where("document <> first").select("document", "first").distinct()
+    own = pairs.join(texts.select("document", "sketch"), "document").withColumn("at", F.bitwise_not("first"))
+    # As a computed key, it has both sides shuffled for it, so Spark can split a document with many partners.
+    firsts = texts.join(pairs.select(F.col("first").alias("document")).distinct(), "document", "left_semi").select(
+        F.bitwise_not("document").alias("at"), F.col("sketch").alias("first_sketch"))
+    return (own.join(firsts, "at").where(_likeness(F.col("sketch"), F.col("first_sketch")) >= NEAR_COPY)
+            .groupBy("document").agg(F.min("first").alias("original")))
+
+
+def frequent_lines(texts: DataFrame, max_documents: float) -> DataFrame:
+    """(document, key) of each line that more than ``max_documents`` documents hold, near-copies counted once."""
+    lines = texts.select("document", F.explode(F.array_distinct("lines.key")).alias("key"))
+    holders = lines.groupBy("key").agg(F.count("*").alias("n"), F.min("document").alias("first")).where("n > 1")
+    shared = materialize(lines.join(holders, "key"))
+    often = shared.where(F.col("n") > max_documents)
+    compared = shared.join(often.select("document").distinct(), "document", "left_semi")
+    counted = often.join(_near_copies(compared, texts), "document", "left").select(
+        "key", F.coalesce("original", "document").alias("original")).distinct()
+    frequent = counted.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("key")
+    return often.select("document", "key").join(frequent, "key")
 
 
 def judge_lines(docs: DataFrame, text: str = "text", host: str = "source", max_documents: float = 20.0,
                 min_left: float = 0.3) -> DataFrame:
     """The documents with ``removed_lines`` (hashes), ``n_removed_chars`` and ``depleted``.
 
-    A line is removed when more than ``max_documents`` effective documents of its host hold it; a document is
+    A line is removed when more than ``max_documents`` documents of its host hold it, near-copies counted once; a document is
     depleted when less than ``min_left`` of its characters remain, white space aside.  Null hosts form one host;
     null and blank texts lose nothing and are not depleted; equal rows get equal results.  Input columns named
     like the three results are replaced.
@@ -102,14 +122,13 @@ def judge_lines(docs: DataFrame, text: str = "text", host: str = "source", max_d
     # Rows with the same text and host have the same lines and so share a key.
     document = F.xxhash64(F.col(text), F.col(host))
     texts = materialize(docs.where(F.col(text).isNotNull()).select(
-        document.alias("document"), _lines(F.col(text), F.col(host)).alias("lines")))
-    lines = _line_documents(texts)
-    removed = (lines.join(frequent_lines(lines, max_documents), "key")
-               .groupBy("document").agg(F.collect_set("key").alias("removed_lines")))
+        document.alias("document"), _lines(F.col(text), F.col(host)).alias("lines"), _word_sketch(F.col(text)).alias("sketch"))
+        .dropDuplicates(["document"]))
+    removed = frequent_lines(texts, max_documents).groupBy("document").agg(F.collect_set("key").alias("removed_lines"))
     count = lambda kept: F.aggregate(F.filter("lines", kept), F.lit(0), lambda n, x: n + x["n_chars"]).cast("long")
     sizes = texts.join(removed, "document").select(
         "document", count(lambda x: F.array_contains("removed_lines", x["key"])).alias("n_removed_chars"),
-        count(lambda x: F.lit(True)).alias("n_line_chars")).distinct()
+        count(lambda x: F.lit(True)).alias("n_line_chars"))
     found = removed.join(sizes, "document").select(
         F.col("document").alias("__document"), "removed_lines", "n_removed_chars",
         (F.col("n_line_chars") * (1 - min_left) < F.col("n_removed_chars")).alias("depleted"))
