@@ -171,6 +171,45 @@ def test_license_statements():
     assert license_scan.scan("Licensed under the Apache License, Version 7.0.") == []
 
 
+MIT_TEXT = """Copyright (c) 2020 A. Person
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+"""
+BSD_TEXT = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ *   * Redistributions of source code must retain the above copyright notice,
+ *     this list of conditions and the following disclaimer.
+ *   * Redistributions in binary form must reproduce the above copyright notice,
+ *     this list of conditions and the following disclaimer in the documentation
+ *     and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """ *   * Neither the name of Example Inc. nor the names of its contributors may be
+ *     used to endorse or promote products derived from this software without
+ *     specific prior written permission.
+"""
+GPL_NOTICE = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version {} of the License, or
+# (at your option) any later version.
+"""
+
+
+@pytest.mark.parametrize("text, names", [
+    (MIT_TEXT, ["MIT"]), (BSD_TEXT, ["BSD-2-Clause"]), (BSD_TEXT + BSD_NAMES, ["BSD-3-Clause"]),
+    (GPL_NOTICE.format(2), ["GPL-2.0"]), (GPL_NOTICE.format(3), ["GPL-3.0"]), (GPL_NOTICE.format(7), []),
+    (GPL_NOTICE.format(3).replace("GNU", "GNU Lesser"), ["LGPL-3.0"]),
+    ("Released under the\nMIT License.\nMore text.", ["MIT"]),
+    (MIT_TEXT + "Some words.\n" + MIT_TEXT + BSD_TEXT + "Licensed under CC BY 4.0.", ["MIT", "MIT", "BSD-2-Clause", "CC-BY-4.0"]),
+    *((text, [name]) for name, text, _ in license_scan.TEXTS)])
+def test_wrapped_license_texts(text, names):
+    assert [f.license for f in license_scan.scan(f"First line\n{text}\nLast line")] == names
+
+
 def test_languages_of_held_out_documents(spark, docs, empty, medium):
     table = spark.read.parquet(f"{medium}/documents.parquet")
     model = language_codes.learn_languages(table.where("doc_id % 2 = 0"))
