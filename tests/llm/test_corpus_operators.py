@@ -122,6 +122,17 @@ def test_page_text_without_its_surroundings(spark):
         1: "first text", 2: "second text", 3: "A < b\nxy z\nlast", 4: "A < b\nxy z\nlast", 5: "", 6: "", 7: "cut &am"}
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div class='layout with-sidebar'><p>own</p><div class='sidebar'>side</div></div>", "own"),
+    ("<div class='no-sidebar'><article>own</article></div>", "own"),
+    ("<div class='page sidebar-left'><div class='menu'>x</div><article>own<div class='comments'><article>nice</article></div></article></div>", "own"),
+    ("<div class='sidebar-left'><div><div><article>own</article></div></div><div class='related'><article>teaser</article></div></div>", "own"),
+    ("<article>own</article><div class='related'><article>teaser</article></div>", "own"),
+    ("<nav><article>menu</article></nav>", "")])
+def test_containers_named_after_a_side_part(html, text):
+    assert page_difference.main_text(page_difference.text_lines(html), None) == text
+
+
 def test_common_lines_is_a_longest_common_subsequence():
     draw = random.Random(3)
     for _ in range(200):

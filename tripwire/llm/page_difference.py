@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tripwire.llm.url_cascade import url_parts
 
-ARTICLE, PLAIN, AROUND = "article", "plain", "around"
+#: MARKED is around by class words only, outside any article element: an article can still stand in it.
+ARTICLE, PLAIN, AROUND, MARKED = "article", "plain", "around", "marked"
 #: Elements whose content is never text of the page.
 UNSEEN = "script|style|noscript|template|title|textarea|svg|select|iframe|object"
 #: Elements that hold something other than the article, wherever they stand.
@@ -28,6 +29,8 @@ AROUND_WORDS = re.compile(
     r"(?i)(^|[\s_-])(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|contentinfo|cookies?|disqus|footer|"
     r"header|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|search|share|sharing|"
     r"sidebar|social|sponsored|subscribe|toolbar|widget)($|[\s_-])")
+#: Class words that only say whether a side part exists, as in with-sidebar.
+MENTIONS = re.compile(r"(?i)(?<![^\W_])(?:with|without|has|no)[_-]+[^\W_]+")
 #: Elements that can hold others and so have to be matched with their ends.
 HOLDERS = AROUND_ELEMENTS | {"article", "main", "header", "section", "div", "ul", "ol", "dl", "table", "figure", "blockquote", "body", "html"}
 #: Elements that end a line of text, besides the holders.
@@ -45,9 +48,13 @@ class Line(NamedTuple):
     place: str
 
 
-def _place(tag: str, attributes: str, outer: str) -> str:
-    """Where the text in an element stands, given where the element does."""
+def _named_around(attributes: str) -> bool:
     names = " ".join(m.strip("\"'") for m in NAMED.findall(attributes))
+    return bool(AROUND_WORDS.search(MENTIONS.sub("", names)))
+
+
+def _place(tag: str, named_around: bool, outer: str, in_article: bool) -> str:
+    """Where the text in an element stands, given where the element does."""
     if outer == AROUND or tag in AROUND_ELEMENTS:
         return AROUND
     if tag in ("article", "main"):
@@ -56,13 +63,20 @@ def _place(tag: str, attributes: str, outer: str) -> str:
         return outer
     if tag == "header":
         return outer if outer == ARTICLE else AROUND
-    return AROUND if AROUND_WORDS.search(names) else outer
+    if named_around:
+        return AROUND if in_article else MARKED
+    return outer
 
 
 def text_lines(html: str) -> list[Line]:
-    """Lines of text that a page shows, each with its place; white space is single, references are decoded."""
+    """Lines of text that a page shows, each with its place; white space is single, references are decoded.
+
+    An article inside containers that class words mark as around it, such as teasers or a whole layout named after
+    its sidebar, is one only if no other article of the page has fewer such containers.
+    """
     lines: list[Line] = []
-    open_elements: list[tuple[str, str]] = []
+    marks: list[int] = []
+    open_elements: list[tuple[str, str, bool]] = []
     parts: list[str] = []
 
     def end_line() -> None:
@@ -70,6 +84,7 @@ def text_lines(html: str) -> list[Line]:
         parts.clear()
         if text:
             lines.append(Line(text, open_elements[-1][1] if open_elements else PLAIN))
+            marks.append(sum(named for _, place, named in open_elements if place == MARKED))
 
     for match in MARKUP.finditer(html):
         _, end, tag, attributes, text = match.groups()
@@ -84,12 +99,16 @@ def text_lines(html: str) -> list[Line]:
         elif tag in HOLDERS:
             end_line()
             if not end:
-                open_elements.append((tag, _place(tag, attributes, open_elements[-1][1] if open_elements else PLAIN)))
-            elif tag in (name for name, _ in open_elements):
+                outer = open_elements[-1][1] if open_elements else PLAIN
+                named = _named_around(attributes)
+                in_article = any(name == "article" for name, *_ in open_elements)
+                open_elements.append((tag, _place(tag, named, outer, in_article), named))
+            elif tag in (name for name, *_ in open_elements):
                 while open_elements.pop()[0] != tag:
                     pass
     end_line()
-    return lines
+    fewest = min((n for line, n in zip(lines, marks) if line.place == ARTICLE), default=0)
+    return [Line(line.text, AROUND) if line.place == ARTICLE and n > fewest else line for line, n in zip(lines, marks)]
 
 
 def _prefix_lengths(a: Sequence[int], b: Sequence[int]) -> list[int]:
