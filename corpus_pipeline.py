@@ -13,8 +13,14 @@ from tripwire.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without letters, and those that no language fits clearly."""
-    found = language_codes.identify(F.col("text"), language_codes.learn_languages(docs))
+    """Drop texts without letters, and those that no language fits clearly.
+
+    The languages are learned from the documents' own labels.  Where these teach none, every text with a letter stays.
+    """
+    model = language_codes.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_codes.identify(F.col("text"), model)
     return (docs.withColumn("__found", found)
             .where((F.col("__found.lang") != language_codes.UNKNOWN) & (F.col("__found.score") >= language_codes.AMBIGUOUS_BELOW))
             .select(docs.columns))

@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tripwire.llm import (
     language_codes, license_scan, line_frequency, mixing, order_minhash, page_difference, recursive_bpe, resync_counts,
     scaled_sketch, url_cascade)
@@ -233,6 +234,12 @@ def test_languages_of_held_out_documents(spark, docs, empty, medium):
     assert docs.select(language_codes.identify(docs.text, nothing)["lang"]).distinct().collect() == [("und",)]
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "Some words", None), (2, "中文", None), (3, "12 + 3", None), (4, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_languages(spark, table, "").collect()} == {1, 2}
+
+
 def test_wrong_bits_are_corrected():
     codes = language_codes.codewords(6)
     for k, code in enumerate(codes):
