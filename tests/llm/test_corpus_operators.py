@@ -269,6 +269,14 @@ def test_containment_of_a_part_in_a_much_longer_text(spark, texts):
     assert near > 0.99
 
 
+def test_containment_of_short_texts(spark):
+    draw = random.Random(8)
+    parts = [sentence(draw, 20) for _ in range(300)]
+    table = spark.createDataFrame([(part, f"{sentence(draw, 200)} {part} {sentence(draw, 200)}") for part in parts], "a string, b string")
+    near = table.select(scaled_sketch.containment(scaled_sketch.sketch(table.a), scaled_sketch.sketch(table.b)).alias("near"))
+    assert near.where("near = 1").count() >= 0.97 * len(parts)
+
+
 def test_token_ids_and_round_trip(docs, empty):
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, RANKS.splitlines())}
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tripwire.llm.columns import bind, constant_array, words
 
 SHINGLE_WORDS = 5
-#: Share of the hash range below which a hash is kept.
-SHARE = 1 / 8
+#: Share of the hash range below which a hash is kept: 99 % of texts of 20 words have a hash there.
+SHARE = 1 / 4
 
 
 def sketch(text: Column, share: float = SHARE) -> Column:
