@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.llm import (
-    language_codes, license_scan, line_frequency, mixing, order_minhash, page_difference, recursive_bpe, resync_counts,
-    scaled_sketch, url_cascade)
+    language_codes, license_scan, line_frequency, mixing, order_minhash, page_difference, passage_attention, recursive_bpe,
+    resync_counts, scaled_sketch, sliced_search, url_cascade, whitening)
 from tripwire.llm.columns import word_count
 from tripwire.session import materialize
 from tripwire.sources.tables import read_table
@@ -114,3 +114,23 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License statements in the documents."""
     return license_scan.license_statements(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of each embedding."""
+    whitened = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality of each document."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels").select("doc_id", "quality")
+    model = passage_attention.learn_quality(training_labels(docs).select("doc_id", "text").join(labels, "doc_id"))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), passage_attention.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = read_table(spark, folder, "documents")
+    return sliced_search.search(sliced_search.build_index(docs), docs, read_table(spark, folder, "benchmark"))
