@@ -11,6 +11,11 @@ from ..functions.text import number_text
 SYMBOLS = {"eq": "==", "ne": "!=", "gt": ">", "ge": ">=", "lt": "<", "le": "<="}
 
 
+def alert_key(*cols: str) -> Column:
+    """Stable key of an alert, equal for equal identifying columns."""
+    return F.sha2(F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("\\u0000")) for c in cols]), 256)
+
+
 def compare(value: Column, op: Column, threshold: Column) -> Column:
     return (F.when(op == "eq", value == threshold)
             .when(op == "ne", value != threshold)

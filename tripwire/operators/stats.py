@@ -1,16 +1,18 @@
 """Window statistics for all rules from one aggregation of the tagged events.
 
 The events are tagged with every matching rule (and with one spine tag per
-window class), then aggregated once into slot partials keyed by
-(rule, spine class, group, member, slot): a count, the number, sum, minimum
+slot width), then aggregated once into slot partials keyed by
+(rule, group, member, slot): a count, the number, sum, minimum
 and maximum of the measures, and the value-count matches.  Everything else
 (the spine, sliding statistics, group counts and exact distinct counts) is
 derived from these partials by the window engine, so the events are scanned
-once whatever the number of rules.
+once whatever the number of rules.  Partials of different events add up, so they can
+also be stored and evaluated later (``stats_of_partials``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,15 +65,10 @@ def _partial_aggs():
     ]
 
 
-def _late(lateness_ms: int) -> Column:
-    """A tagged event arrived after some window holding it had closed (ingest later than window end + lateness)."""
-    return (F.unix_millis("ingest_ts") - F.lit(lateness_ms)) > F.unix_millis("event_ts")
-
-
 def _tagged(events: DataFrame, rules: list[dict], classes, slide_ms: int | None) -> DataFrame:
     slots = {r["rule_id"]: window_geometry(r["range_seconds"] * 1000, slide_ms)[2] for r in rules}
     keep = ("event_ts", "ingest_ts") if "ingest_ts" in events.columns else ("event_ts",)
-    return tag_events(events, rules, keep=keep, spine_slots=[c[2] for c in classes], slot_ms=slots)
+    return tag_events(events, rules, keep=keep, spine_slots=sorted({c[2] for c in classes}), slot_ms=slots)
 
 
 def slot_partials(events: DataFrame, rules: list[dict], classes: list[tuple[int, int, int]],
@@ -91,27 +88,10 @@ def slot_partials(events: DataFrame, rules: list[dict], classes: list[tuple[int,
         a = F.greatest(ms, F.coalesce(F.unix_millis("ingest_ts") - F.lit(lateness_ms), ms))
         arrival = F.when(F.col("rule_id").isNull(), slot).otherwise(
             F.floor(a / F.col("slot_ms")).cast("bigint") * F.col("slot_ms"))
-    return tagged.groupBy("rule_id", "spine_class", "group_key", "member", slot.alias("_slot"),
+    return tagged.groupBy("rule_id", "slot_ms", "group_key", "member", slot.alias("_slot"),
                           arrival.alias("_aslot")).agg(*_partial_aggs())
 
 
-def late_partials(events: DataFrame, rules: list[dict], grid: DataFrame, lateness_ms: int,
-                  slide_ms: int | None = None) -> DataFrame:
-    """Partials of late events per window they still count in.
-
-    A late event with arrival ``a = ingest - lateness`` counts only in windows that
-    start after ``a - W`` and at or before its event time, so it is listed once per such
-    window: at most ``W / L`` windows, and none once it is later than a whole window.
-    """
-    tagged = _tagged(events, rules, [], slide_ms).where(_late(lateness_ms)).join(
-        F.broadcast(grid.select("rule_id", "_W", "_L")), "rule_id")
-    t, a = F.unix_millis("event_ts"), F.unix_millis("ingest_ts") - F.lit(lateness_ms)
-    k_lo = F.floor((a - F.col("_W")) / F.col("_L")).cast("bigint") + 1
-    k_hi = F.floor(t / F.col("_L")).cast("bigint")
-    spread = tagged.where(k_hi >= k_lo).withColumn("_k", F.explode(F.sequence(k_lo, k_hi)))
-    return spread.groupBy("rule_id", "group_key", "member", "_W", "_L", "_k").agg(*_partial_aggs())
-
-
 @dataclass
 class WindowStats:
     """Lazily defined window statistics of a rule set over a table of events."""
@@ -142,20 +122,31 @@ def window_stats(spark: SparkSession, events: DataFrame, rules: list[dict], slid
     With ``lateness_ms``, an event counts in a window only if it arrived (``ingest_ts``)
     before the window's end plus the lateness, as a live evaluation would have seen it.
     """
-    grid, class_grid, classes = rule_grids(spark, rules, slide_ms)
     # Every statistic reads the slot partials: compute them once into the checkpoint folder, so
     # events are decoded, tagged and aggregated once whatever the number of branches.
+    classes = rule_grids(spark, rules, slide_ms)[2]
     partials = materialize(slot_partials(events, rules, classes, slide_ms, lateness_ms))
+    return stats_of_partials(spark, partials, rules, slide_ms, late=lateness_ms is not None)
+
+
+def stats_of_partials(spark: SparkSession, partials: DataFrame, rules: list[dict], slide_ms: int | None = None,
+                      late: bool = False, restrict: Callable[[DataFrame], DataFrame] | None = None) -> WindowStats:
+    """Window statistics of ``rules`` from their slot partials, of which a slot may have several.
+
+    ``late`` says that partials carry an arrival slot that may lie after their own.  ``restrict`` keeps the
+    windows to evaluate, of rows with ``_W``, ``_L`` and ``_k``; all others are left out.
+    """
+    restrict = restrict or (lambda windows: windows)
+    grid, class_grid, classes = rule_grids(spark, rules, slide_ms)
     rule_grid = F.broadcast(grid.select("rule_id", "_W", "_L"))
 
-    spine_slots = (partials.where(F.col("spine_class").isNotNull())
-                   .select("spine_class", F.col("_slot").alias("_u")).distinct()
-                   .join(F.broadcast(class_grid.select("spine_class", "_W", "_L")), "spine_class"))
-    class_spine = explode_ranges(spine_ranges(spine_slots, ["spine_class"]), ["spine_class"])
+    spine_slots = (partials.where(F.col("rule_id").isNull())
+                   .select(F.col("slot_ms").alias("_g"), F.col("_slot").alias("_u")).distinct()
+                   .join(F.broadcast(class_grid), "_g"))
+    class_spine = restrict(explode_ranges(spine_ranges(spine_slots, ["spine_class"]), ["spine_class"]))
     spine = class_spine.join(F.broadcast(grid.select("rule_id", "spine_class")), "spine_class").select(
         "rule_id", "_W", "_L", "_k")
 
-    late = lateness_ms is not None
     # Late events (arrival slot after event slot) keep their arrival; see windows.placed.
     slides = grid.select("rule_id", "_L")
     rule_rows = partials.where(F.col("rule_id").isNotNull())
@@ -178,7 +169,7 @@ def window_stats(spark: SparkSession, events: DataFrame, rules: list[dict], slid
     group_slots = (rule_rows.where(F.col("rule_id").isin(group_ids))
                    .select("rule_id", "group_key", F.col("_slot").alias("_u"), *arrival, "cnt")
                    .join(rule_grid, "rule_id"))
-    group_windows = explode_ranges(spine_ranges(group_slots, ["rule_id", "group_key"]), ["rule_id", "group_key"])
+    group_windows = restrict(explode_ranges(spine_ranges(group_slots, ["rule_id", "group_key"]), ["rule_id", "group_key"]))
     groups = window_counts(group_slots, group_windows, ["rule_id", "group_key"], ["cnt"])
     if late:
         groups = _merge_in(groups, crossing_windows(group_slots, slides, ["rule_id", "group_key"], ["cnt"]),
@@ -192,11 +183,14 @@ def window_stats(spark: SparkSession, events: DataFrame, rules: list[dict], slid
     distincts = member_window_counts(member_ranges, spine.where(F.col("rule_id").isin(distinct_ids)), ["rule_id"])
 
     if late and distinct_ids:
-        late_rows = late_partials(events, [r for r in rules if r["rule_id"] in distinct_ids], grid, lateness_ms,
-                                  slide_ms)
-        # Late members add to a window only when no on-time occurrence of the member already covers it.
-        late_members = late_rows.where(F.col("rule_id").isin(distinct_ids) & F.col("member").isNotNull()).select(
-            "rule_id", "member", "_W", "_L", "_k").distinct()
+        # A late member counts in windows that end after its arrival; it adds to a window only when no on-time
+        # occurrence of the member already covers it.
+        late_slots = rule_rows.where(F.col("rule_id").isin(distinct_ids) & F.col("member").isNotNull()
+                                     & (F.col("_aslot") > F.col("_slot"))).join(rule_grid, "rule_id")
+        k_lo = F.floor((F.col("_aslot") - F.col("_W")) / F.col("_L")).cast("bigint") + 1
+        k_hi = F.floor(F.col("_slot") / F.col("_L")).cast("bigint")
+        late_members = late_slots.where(k_hi >= k_lo).select(
+            "rule_id", "member", "_W", "_L", F.explode(F.sequence(k_lo, k_hi)).alias("_k")).distinct()
         late_members = late_members.withColumn("_blk", F.floor(F.col("_k") * F.col("_L") / F.col("_W")).cast("bigint"))
         covered = late_members.join(
             member_ranges.select("rule_id", "member", "_blk", "_lo", "_hi"), ["rule_id", "member", "_blk"]
@@ -204,6 +198,8 @@ def window_stats(spark: SparkSession, events: DataFrame, rules: list[dict], slid
         extra = late_members.join(covered, ["rule_id", "member", "_k"], "left_anti").groupBy(
             "rule_id", "_W", "_L", "_k").agg(F.count(F.lit(1)).alias("distinct"))
         distincts = _merge_in(distincts, extra, ["rule_id"], {"distinct": "sum"})
+    if late:  # late slots were listed in all of their windows
+        values, measures, groups, distincts = map(restrict, (values, measures, groups, distincts))
     return WindowStats(rules, grid, partials, spine, values, measures, groups, distincts)
 
 

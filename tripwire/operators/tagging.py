@@ -7,9 +7,9 @@ scans does not grow with the number of rules.  Each tag also carries the
 rule-specific projections a statistic needs: the measure, the text form of
 the counted field and the group key.
 
-Besides rule tags, *spine tags* (one per window class, no filter) mark every
-decoded event, so the windows that hold any event can be derived from the
-same aggregation as the statistics.
+Besides rule tags, *spine tags* (one per slot width, without rule or filter)
+mark every decoded event, so the windows that hold any event can be derived
+from the same aggregation as the statistics.
 """
 
 from __future__ import annotations
@@ -75,10 +75,9 @@ def rule_predicate(schema: StructType, rule: dict) -> Column:
     return F.coalesce(F.expr(prepare_predicate(rule["filter_info"], schema)), F.lit(False))
 
 
-def _tag(rule_id, spine_class, slot_ms, member, matched, measure, group_key) -> Column:
+def _tag(rule_id, slot_ms, member, matched, measure, group_key) -> Column:
     return F.struct(
         F.lit(rule_id).cast("bigint").alias("rule_id"),
-        F.lit(spine_class).cast("int").alias("spine_class"),
         F.lit(slot_ms).cast("bigint").alias("slot_ms"),
         member.alias("member"),
         matched.alias("matched"),
@@ -89,7 +88,7 @@ def _tag(rule_id, spine_class, slot_ms, member, matched, measure, group_key) ->
 
 def tag_column(schema: StructType, rules: list[dict], spine_slots: list[int] | None = None,
                slot_ms: dict | None = None) -> Column:
-    """Array with a tag for each rule, null where its filter drops the event, and one per spine class."""
+    """Array with a tag for each rule, null where its filter drops the event, and one per slot width of the spine."""
     elements = []
     for r in rules:
         member = member_column(schema, r)
@@ -97,13 +96,13 @@ def tag_column(schema: StructType, rules: list[dict], spine_slots: list[int] | N
         slot = (slot_ms or {}).get(r["rule_id"]) or window_geometry(r["range_seconds"] * 1000)[2]
         kept_member = member if r["stats_type"] == "distinct" else F.lit(None).cast("string")
         elements.append(F.when(rule_predicate(schema, r), _tag(
-            r["rule_id"], None, slot, kept_member, F.coalesce(matched.cast("boolean"), F.lit(False)),
+            r["rule_id"], slot, kept_member, F.coalesce(matched.cast("boolean"), F.lit(False)),
             measure_column(schema, r), group_column(schema, r))))
-    for i, slot in enumerate(spine_slots or []):
-        elements.append(_tag(None, i, slot, F.lit(None).cast("string"), F.lit(False),
+    for slot in spine_slots or []:
+        elements.append(_tag(None, slot, F.lit(None).cast("string"), F.lit(False),
                              F.lit(None).cast("double"), F.lit("[]")))
     if not elements:
-        return F.array().cast("array<struct<rule_id:bigint,spine_class:int,slot_ms:bigint,member:string,"
+        return F.array().cast("array<struct<rule_id:bigint,slot_ms:bigint,member:string,"
                               "matched:boolean,measure:double,group_key:string>>")
     return F.array(*elements)
 

@@ -187,11 +187,12 @@ def baseline_band(spark: SparkSession, folder: str) -> DataFrame:
         "rule_id", "window_start", "window_end", "final_value", "baseline_value", "section")
 
 
-def judged(inp: Inputs, ws: WindowStats) -> DataFrame:
+def judged(inp: Inputs, ws: WindowStats, stored: DataFrame | None = None) -> DataFrame:
     """Every (rule, window, group) and whether it fires: thresholds for statistics, bands for baselines, in one pass.
 
     All statistics come out of one union; baseline rows find their history with one join
-    (the history holds a row per rule and period, so adaptive execution broadcasts it).
+    (the history holds a row per rule and period, so adaptive execution broadcasts it).  ``stored``: the part of the
+    store with the periods in use, by default all of it.
     """
     rules = inp.rules.table
     types = [t for t in THRESHOLD_STATS + ["baseline"] if ws.rule_ids(t)]
@@ -200,7 +201,8 @@ def judged(inp: Inputs, ws: WindowStats) -> DataFrame:
                                  "baseline_min", "baseline_max", "baseline_section"))
     joined = stats.join(r, "rule_id")
     if ws.rule_ids("baseline"):
-        history = history_of(current_cells(inp.table("rollup_cells")), rules).select(
+        stored = inp.table("rollup_cells") if stored is None else stored
+        history = history_of(current_cells(stored), rules).select(
             "rule_id", F.col("period_start").alias("_prev"), "baseline_value")
         prev_start, _ = previous_period(F.col("window_start"), F.col("baseline_range"))
         joined = joined.withColumn("_prev", F.when(F.col("stats_type") == "baseline", prev_start)).join(
@@ -214,8 +216,8 @@ def judged(inp: Inputs, ws: WindowStats) -> DataFrame:
                          F.coalesce(fires, F.lit(False)).alias("fired"))
 
 
-def _fired(inp: Inputs, ws: WindowStats) -> DataFrame:
-    return judged(inp, ws).where("fired").drop("fired")
+def _fired(inp: Inputs, ws: WindowStats, stored: DataFrame | None = None) -> DataFrame:
+    return judged(inp, ws, stored).where("fired").drop("fired")
 
 
 def alert_payload(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,8 +228,9 @@ def alert_payload(spark: SparkSession, folder: str) -> DataFrame:
         "rule_id", "window_start", "window_end", "group_key", "payload")
 
 
-def replay(inp: Inputs, ws: WindowStats | None = None) -> DataFrame:
-    fired = active_only(_fired(inp, ws or _stats(inp)), inp.rules.table, "window_end")
+def replay(inp: Inputs, ws: WindowStats | None = None, stored: DataFrame | None = None) -> DataFrame:
+    """Alerts of rules in force, with their payload."""
+    fired = active_only(_fired(inp, ws or _stats(inp), stored), inp.rules.table, "window_end")
     return with_payload(fired, inp.rules.table, "window_end").select(
         "rule_id", "window_start", "window_end", "group_key", "final_value", "baseline_value", "alert_type",
         "payload")
@@ -242,13 +245,12 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per rule and spine window: events, those passing the filter, those measured, and alerts fired."""
     inp = Inputs(spark, folder)
     ws = _stats(inp)
-    grid = F.broadcast(ws.grid.select("rule_id", "spine_class"))
+    grid = F.broadcast(ws.grid.select("rule_id", "_g", "_W"))
     measured_ids = ws.rule_ids(*MEASURED_STATS)
     # Decoded events per spine window, from the spine tags of the same aggregation.
-    spine_slots = ws.partials.where(F.col("spine_class").isNotNull()).select(
-        "spine_class", F.col("_slot").alias("_u"), F.col("cnt").alias("events"))
-    spine_counts = spine_slots.join(grid, "spine_class").join(F.broadcast(ws.grid.select("rule_id", "_W")), "rule_id")
-    all_events = window_counts(spine_counts.drop("spine_class"), ws.spine, ["rule_id"], ["events"])
+    spine_slots = ws.partials.where(F.col("rule_id").isNull()).select(
+        F.col("slot_ms").alias("_g"), F.col("_slot").alias("_u"), F.col("cnt").alias("events"))
+    all_events = window_counts(spine_slots.join(grid, "_g"), ws.spine, ["rule_id"], ["events"])
     counts = all_events.join(ws.values.select("rule_id", "_k", "cnt", "n"), ["rule_id", "_k"], "left").select(
         "rule_id", *window_bounds(), F.coalesce("events", F.lit(0)).alias("events"),
         F.coalesce("cnt", F.lit(0)).alias("passed_filter"),

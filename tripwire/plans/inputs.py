@@ -9,10 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import configure
 from ..sources.events import decode_events, decode_rejects
 from ..sources.rules import RuleSet, load_rules
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 
 
-_RULE_SETS: dict[tuple[str, str], RuleSet] = {}
+_RULE_SETS: dict[tuple, RuleSet] = {}
+
+
+def _last_written(spark: SparkSession, path: str) -> int:
+    """When a file, or anything directly in a folder, was last modified."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return max([fs.getFileStatus(p).getModificationTime(), *[f.getModificationTime() for f in fs.listStatus(p)]])
 
 
 class Inputs:
@@ -27,8 +34,8 @@ class Inputs:
 
     @cached_property
     def rules(self) -> RuleSet:
-        """The validated rule set; loaded once per session and folder, as a running job loads it at start."""
-        key = (self.spark.sparkContext.applicationId, self.folder)
+        """The validated rule set; a session validates it again only when the rule file has changed."""
+        key = (self.spark.sparkContext.applicationId, self.folder, _last_written(self.spark, table_path(self.folder, "alert_rules")))
         if key not in _RULE_SETS:
             _RULE_SETS[key] = load_rules(self.spark, self.table("alert_rules"))
         return _RULE_SETS[key]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..streaming.jobs import alert_key
+from ..operators.alerts import alert_key
 from .inputs import Inputs
 from .long_range import long_range_alerts
 

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.merges import hourly_grid
-from ..streaming.jobs import Paths, RollupJob
+from ..streaming.jobs import Paths
+from ..streaming.live import RollupJob
 from .inputs import Inputs
 from .long_range import SERIES_GRID, long_range
 from .publishing import keyed_batch_alerts
@@ -20,12 +20,9 @@ class StreamedStore(Inputs):
         self.job = job
 
     def table(self, name: str) -> DataFrame:
-        # A minute is appended once, after it has closed.
-        closed = F.col("bucket") + F.make_dt_interval(mins=F.lit(1))
-        if name == "rollup_cells":
-            return self.job.cells().withColumn("written_at", closed)
-        if name == "rollup_members":
-            return self.job.members().withColumn("written_at", closed)
+        written = {"rollup_cells": self.job.written_cells, "rollup_members": self.job.written_members}
+        if name in written:
+            return written[name]()
         return super().table(name)
 
 

@@ -17,6 +17,13 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def folder_table(spark: SparkSession, path: str, schema: str, kind: str = "parquet") -> DataFrame:
+    """The files that jobs have written below a folder so far; a folder that does not exist yet is an empty table."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+    return spark.read.schema(schema).format(kind).load(path)
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
     """Stream table ``name`` of ``folder``: the files of a ``<name>.parquet`` folder as they arrive,
     or a single ``<name>.parquet`` file."""
