@@ -27,10 +27,13 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
          rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: The character of token 0; the others follow.  Token characters are never mixed with those of a text.
 FIRST = 0x10000
-#: Pieces that a Python worker remembers; beyond it forgets them all and goes on.
-REMEMBERED = 300_000
+#: Stretches and pieces that a Python worker remembers, twice at most: when it has met so many new ones, it forgets
+#: those that it has not met since the last time.
+REMEMBERED = 200_000
+#: Characters from which a piece is cut up before it is encoded.
+LONG_PIECE = 100
 #: Characters that are encoded, and tokens that are decoded, at a time.
-ENCODED_AT_ONCE = 2_000_000
+ENCODED_AT_ONCE = 500_000
 DECODED_AT_ONCE = 1_000_000
 
 CONTRACT = """
@@ -62,7 +65,12 @@ class Codec:
         self.split = regex.compile(SPLIT).findall
         # White space only ever splits off before it, so these stretches are cut into pieces one by one.
         self.stretches = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+\Z").findall
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str | bytes, bytes] = {}
+        self.before: dict[str | bytes, bytes] = {}
+        self.ranks = ranks
+        self.lengths: dict[bytes, list[int]] = {}
+        for start, size in sorted({(t[:2], len(t)) for t in ranks if len(t) > 1}, reverse=True):
+            self.lengths.setdefault(start, []).append(size)
         self.db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
         self._create("merges", pair=[char(a) + char(b) for a, b, _ in parts], merged=[char(rank) for *_, rank in parts])
         by_id = {rank: token.decode("latin-1") for token, rank in ranks.items()}
@@ -72,24 +80,51 @@ class Codec:
         self.db.register("given", pa.table(columns))
         self.db.execute(f"CREATE TABLE {name} AS FROM given").execute("DROP VIEW given")
 
+    def _pieces(self, stretch: str) -> list[str | bytes]:
+        """The pieces of a stretch; long ones are cut up further, into bytes."""
+        one_word = (stretch[1:] if stretch[0] == " " else stretch).isalpha()
+        pieces = [stretch] if one_word else self.split(stretch)
+        if len(stretch) < LONG_PIECE:
+            return pieces
+        return [part for piece in pieces for part in (self._cut(piece) if len(piece) >= LONG_PIECE else (piece,))]
+
+    def _cut(self, piece: str) -> Iterator[bytes]:
+        """Cut a piece wherever no token of the vocabulary spans the cut, as nothing is ever merged across it."""
+        data = piece.encode("utf-8", "surrogatepass")
+        start = reach = 0
+        for at in range(len(data)):
+            if at == reach and at > start:
+                yield data[start:at]
+                start = at
+            longest = next((n for n in self.lengths.get(data[at:at + 2], ()) if data[at:at + n] in self.ranks), 1)
+            reach = max(reach, at + longest)
+        yield data[start:]
+
     def _learn(self, stretches: set[str]) -> None:
         """Encode the stretches of text, and the pieces in them, that are not known yet."""
-        parts = {stretch: self.split(stretch) for stretch in stretches}
-        new = sorted({piece for pieces in parts.values() for piece in pieces} - self.known.keys())
-        tokens = [piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.of_byte) for piece in new]
+        parts = {stretch: self._pieces(stretch) for stretch in stretches}
+        new = list(self._unknown({piece for pieces in parts.values() for piece in pieces}))
+        data = (piece if isinstance(piece, bytes) else piece.encode("utf-8", "surrogatepass") for piece in new)
+        tokens = [piece.decode("latin-1").translate(self.of_byte) for piece in data]
         self.db.register("pieces", pa.table({"piece": pa.array(range(len(new)), pa.int64()), "tokens": pa.array(tokens, pa.string())}))
         for piece, (merged,) in zip(new, self.db.execute(CONTRACT).fetchall(), strict=True):
             self.known[piece] = (np.frombuffer(merged.encode("utf-32-le"), np.int32) - FIRST).tobytes()
         for stretch, pieces in parts.items():
-            if len(pieces) > 1:
+            if len(pieces) > 1 or pieces[0] != stretch:
                 self.known[stretch] = b"".join(map(self.known.__getitem__, pieces))
 
+    def _unknown(self, needed: set) -> set:
+        """What is not known of the needed; what was known before is taken over."""
+        missing = needed - self.known.keys()
+        again = missing & self.before.keys()
+        self.known.update((key, self.before[key]) for key in again)
+        return missing - again
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         cut = list(map(self.stretches, texts))
-        needed = set().union(*cut)
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn(needed - self.known.keys())
+            self.known, self.before = {}, self.known
+        self._learn(self._unknown(set().union(*cut)))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, stretches)), np.int32) for stretches in cut]
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
