@@ -26,6 +26,8 @@ SKETCHES = 16
 ORDERED = 2
 #: Share of sketches in which a pair must agree to be aligned.  Texts at the similarity limit agree in about two thirds.
 AGREEMENT = 0.2
+#: Hashes in memory at a time; very long texts take one hash function after another.
+HASHED_AT_ONCE = 4_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(7).integers(1, 2 ** 63, SKETCHES).astype(np.uint64)[:, None]
@@ -54,13 +56,21 @@ def shingles(codes: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def order_sketches(hashes: np.ndarray) -> np.ndarray:
-    """One long per hash function: its smallest shingles, combined in text order."""
-    mixed = (hashes[None, :] ^ _SEEDS) * _MIX
+def _smallest(hashes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Places, in text order, of the ORDERED shingles that are smallest by each hash function."""
+    mixed = (hashes[None, :] ^ seeds) * _MIX
     mixed ^= mixed >> np.uint64(32)
     mixed *= _MIX
-    picked = np.sort(np.argpartition(mixed, ORDERED - 1, axis=1)[:, :ORDERED], axis=1) if len(hashes) > ORDERED \
-        else np.tile(np.arange(len(hashes)), (SKETCHES, 1))
+    return np.sort(np.argpartition(mixed, ORDERED - 1, axis=1)[:, :ORDERED], axis=1)
+
+
+def order_sketches(hashes: np.ndarray) -> np.ndarray:
+    """One long per hash function: its smallest shingles, combined in text order."""
+    if len(hashes) > ORDERED:
+        turns = min(SKETCHES, 1 + len(hashes) * SKETCHES // HASHED_AT_ONCE)
+        picked = np.concatenate([_smallest(hashes, seeds) for seeds in np.array_split(_SEEDS, turns)])
+    else:
+        picked = np.tile(np.arange(len(hashes)), (SKETCHES, 1))
     sketch = np.zeros(SKETCHES, np.uint64)
     for k in range(picked.shape[1]):
         sketch = (sketch ^ hashes[picked[:, k]]) * _MIX
@@ -191,6 +201,9 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     classes = text_classes(docs, doc_id, text)
     best = F.min(F.struct("first_id", "node")).alias("best")
     kept = classes.groupBy("class_node").agg(best).select(F.col("best.node").alias("__node"), F.col("best.first_id").alias("__id"))
+    # Both sides are keyed by text and id, which few rows share, and equal rows are dropped where the join has put them.
+    key = [F.col("__node"), F.coalesce(F.col("__id"), F.lit(0)).alias("__key"), F.col("__id").isNull().alias("__no_id")]
     rows = docs.withColumn("__node", text_node(F.col(text)))
-    first = rows.join(kept, "__node").where(F.col(doc_id).eqNullSafe(F.col("__id"))).drop("__id").dropDuplicates(["__node"])
-    return rows.where("__node is null").unionByName(first).drop("__node")
+    first = rows.withColumn("__id", F.col(doc_id)).select(*docs.columns, *key).join(
+        kept.select(*key), ["__node", "__key", "__no_id"]).dropDuplicates(["__node", "__key", "__no_id"]).select(docs.columns)
+    return docs.where(text_node(F.col(text)).isNull()).unionByName(first)
