@@ -32,6 +32,8 @@ BITS, HASHES = 14, 6
 MOST_BITS = 1 << 22
 #: Bits of a block; one with long signatures holds fewer documents.
 BLOCK_BITS = 1 << 26
+#: Pairs of query and document that are sent to every task, at most; more of them are joined by a shuffle of the texts.
+SENT_PAIRS = 500_000
 #: Distinct terms of the queries that are answered together.
 TERMS_AT_ONCE = 50_000
 
@@ -208,7 +210,10 @@ def _scored(candidates: DataFrame, docs: DataFrame, doc_id: str, text: str, weig
                         items.append(k), ids.append(doc.as_py()), scores.append(score)
             yield pa.RecordBatch.from_pydict({"item": pa.array(items, pa.int32()), "doc": pa.array(ids, pa.int64()), "score": pa.array(scores, pa.int64())})
 
-    wanted = candidates.groupBy("doc").agg(F.collect_set("item").alias("items"))
+    pairs = materialize(candidates.select("item", "doc"))
+    wanted = pairs.groupBy("doc").agg(F.collect_set("item").alias("items"))
+    if pairs.count() <= SENT_PAIRS:
+        wanted = F.broadcast(wanted)
     texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
     return texts.join(wanted, "doc").mapInArrow(run, "item int, doc long, score long")
 
