@@ -134,6 +134,14 @@ def test_containers_named_after_a_side_part(html, text):
     assert page_difference.main_text(page_difference.text_lines(html), None) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<article><p>one <svg/> two</p><p>three</p></article>", "one two\nthree"),
+    ("<article><div class='entry-header'><h1>Title</h1></div><div class='share-of-market'><p>Text</p></div></article>", "Title\nText"),
+    ("<article><p class='advert'>Buy</p><p>Text</p><div class='ad-slot-2'>Buy</div><ul><li id=share-buttons>Send<li>Point</ul></article>", "Text\nPoint")])
+def test_parts_of_an_article(html, text):
+    assert page_difference.main_text(page_difference.text_lines(html), None) == text
+
+
 def test_common_lines_is_a_longest_common_subsequence():
     draw = random.Random(3)
     for _ in range(200):
@@ -156,6 +164,34 @@ def test_near_duplicate_classes(docs, empty, texts):
     assert order_minhash.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_are_found_among_texts_that_share_a_long_passage(spark):
+    """Every fifth text against all others, by comparing their shingles: classes join at least 0.9 of the similar pairs."""
+    draw = random.Random(12)
+    texts = []
+    passage = sentence(draw, 250).split()
+    for k in range(500):
+        own = sentence(draw, 50).split()
+        at = draw.randrange(len(own))
+        texts.append(own[:at] + passage + own[at:])
+        if k % 3 == 0:
+            texts.append([word if draw.random() > 0.02 else "edited" for word in texts[-1]])
+    draw.shuffle(texts)
+    table = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
+    classes = {row.doc_id: row.class_id for row in order_minhash.near_duplicates(table).collect()}
+    parts = [{tuple(words[k:k + 5]) for k in range(len(words) - 4)} for words in texts]
+    similar = [(a, b) for a in range(0, len(texts), 5) for b in range(len(texts)) if a != b and len(parts[a] & parts[b]) >= 0.8 * len(parts[a] | parts[b])]
+    assert len(similar) > 20 and sum(classes[a] == classes[b] for a, b in similar) >= 0.9 * len(similar)
+
+
+def test_one_document_of_each_class_stays(spark):
+    draw = random.Random(3)
+    a, b = sentence(draw, 60), sentence(draw, 60)
+    rows = [(5, a), (3, a), (3, a), (4, a + " end"), (None, b), (None, b), (7, None), (8, " "), (7, None)]
+    table = spark.createDataFrame([(k, text, "clash") for k, text in rows], "doc_id long, text string, node string")
+    kept = [(row.doc_id, row.text) for row in order_minhash.one_of_each(table).collect()]
+    assert sorted(kept, key=str) == sorted([(3, a), (None, b), (7, None), (7, None), (8, " ")], key=str)
+
+
 def test_cascade_is_exact_for_every_key(spark):
     universe = spark.range(20_000).selectExpr("cast(id as string) as key")
     levels = url_cascade.build_cascade(universe.where("key % 9 = 0"), universe)
@@ -230,6 +266,7 @@ def test_languages_of_held_out_documents(spark, docs, empty, medium):
     assert right >= 0.98 * other.count()
     found = {r.text: r.found for r in docs.select("text", language_codes.identify(docs.text, model).alias("found")).collect()}
     assert {found[t].lang for t in (None, "", " \n\t")} == {"und"}
+    assert not any(len(language_codes.ngram_buckets(text)) for text in ("½", "²", "Ⅷ", "〇", "12_3"))
     nothing = language_codes.learn_languages(empty)
     assert docs.select(language_codes.identify(docs.text, nothing)["lang"]).distinct().collect() == [("und",)]
 
@@ -299,3 +336,17 @@ def test_token_counts_are_those_of_the_library(docs):
     small = resync_counts.Counter(content)
     for text in ("a" * 900 + " b" * 300, "<|endoftext|> x" * 40, " " * 500 + "q", "ab\n\n cd " * 90, "中文，測試 " * 50):
         assert small.count(text, chunk=60, overlap=4) == expected(text)
+
+
+def test_no_text_stops_the_encoders():
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, RANKS.splitlines())}
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    library, codec = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), recursive_bpe.Codec(RANKS)
+    draw = random.Random(9)
+    texts = ["".join(draw.choices(letters, k=size)) for letters, size in (
+        ("abcdefghijklmnopqrstuvwxyz", 80_000), ("etaoinshr", 40_000), ("é中文½1", 5_000), ("-=#*", 5_000), ("ab's ", 3_000))]
+    assert [list(ids) for ids in codec.encode(texts)] == [library.encode_ordinary(text) for text in texts]
+    content = (FOLDER / "byte_bpe_50k.json").read_bytes()
+    counter, own = resync_counts.Counter(content), Tokenizer.from_str(content.decode())
+    for text in ("a" + " " * 1_000_000 + "b", "\n" * 300_000, "x \n\t " * 3 + " " * 5_000 + "\u3000" * 5_000 + "y <|endoftext|>", " " * 4_096 + "\nz"):
+        assert counter.count(text) == len(own.encode(text, add_special_tokens=False).ids)

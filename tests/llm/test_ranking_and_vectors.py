@@ -130,8 +130,9 @@ def test_search_finds_what_brute_force_finds(spark, monkeypatch):
     items = [(k, text(draw.choice([1, 8, 50]))) for k in range(25)] + [(30, texts[7][1]), (31, None), (32, "?"), (33, "unseen"), (34, "W1 w1 É é"), (34, "w5")]
     docs = spark.createDataFrame(texts, "doc_id long, text string").withColumn("item", F.lit("clash")).repartition(4)
     queries_table = spark.createDataFrame(items, "item_id long, text string")
-    for terms_at_once in (50_000, 300):
+    for terms_at_once, sent_pairs in ((50_000, 500_000), (300, 0)):
         monkeypatch.setattr(sliced_search, "TERMS_AT_ONCE", terms_at_once)
+        monkeypatch.setattr(sliced_search, "SENT_PAIRS", sent_pairs)
         found = sliced_search.search(sliced_search.build_index(docs), docs, queries_table)
         assert sorted(map(tuple, found.collect())) == ranked(texts, items)
     nothing = docs.limit(0)

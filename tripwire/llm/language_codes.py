@@ -7,13 +7,13 @@ these votes, so a few wrong classifiers do no harm; where a second codeword is a
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ AMBIGUOUS_BELOW = 0.5
 #: Weight of a vote: how fast the loss of a wrong bit grows.
 SHARPNESS = 0.5
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 class LanguageModel(NamedTuple):

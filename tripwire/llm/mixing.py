@@ -79,6 +79,8 @@ def solve_tilts(sizes: DataFrame, sources: Sequence[Source], most: float) -> tup
         step = tilt - off / np.maximum(slopes, 1e-300)
         middle = np.where(high >= 1e6, np.maximum(2 * low, 1.0), np.where(low <= -700, np.minimum(2 * high, -1.0), (low + high) / 2))
         tilt = np.where(off == 0, tilt, np.where((step > low) & (step < high) & (np.abs(step) < 2 * np.abs(tilt) + 4), step, middle))
+    else:
+        raise ArithmeticError(f"the mix misses its targets after {MAX_STEPS} steps")
     return tilt.tolist(), scale.tolist()
 
 

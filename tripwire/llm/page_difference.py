@@ -24,13 +24,13 @@ ARTICLE, PLAIN, AROUND, MARKED = "article", "plain", "around", "marked"
 UNSEEN = "script|style|noscript|template|title|textarea|svg|select|iframe|object"
 #: Elements that hold something other than the article, wherever they stand.
 AROUND_ELEMENTS = {"nav", "footer", "aside", "form", "head", "dialog", "button", "menu"}
-#: Words in class, id or role that say the same.
-AROUND_WORDS = re.compile(
-    r"(?i)(^|[\s_-])(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|contentinfo|cookies?|disqus|footer|"
-    r"header|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|search|share|sharing|"
-    r"sidebar|social|sponsored|subscribe|toolbar|widget)($|[\s_-])")
-#: Class words that only say whether a side part exists, as in with-sidebar.
-MENTIONS = re.compile(r"(?i)(?<![^\W_])(?:with|without|has|no)[_-]+[^\W_]+")
+#: Names in class, id or role that say the same,
+AROUND_WORDS = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies
+    disqus footer header menu nav navbar navigation newsletter notice popup promo related replies respond search share sharing
+    sidebar social sponsored subscribe toolbar widget""".split())
+#: also beside these: site-header is one, but entry-header or share-of-market is not.
+BESIDE_WORDS = set("""area bar block bottom box button buttons consent container content form global group icons inner item items left
+    links list main mobile outer page panel posts primary region right secondary section site slot top unit wrap wrapper""".split())
 #: Elements that can hold others and so have to be matched with their ends.
 HOLDERS = AROUND_ELEMENTS | {"article", "main", "header", "section", "div", "ul", "ol", "dl", "table", "figure", "blockquote", "body", "html"}
 #: Elements that end a line of text, besides the holders.
@@ -38,7 +38,7 @@ BREAKS = {"p", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6", "tr", "td",
           "address", "details", "summary", "fieldset", "legend", "option"}
 
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[/a-z][^>]*\Z|([^<]+|<)""", re.I | re.S)
 NAMED = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
 
@@ -49,8 +49,9 @@ class Line(NamedTuple):
 
 
 def _named_around(attributes: str) -> bool:
-    names = " ".join(m.strip("\"'") for m in NAMED.findall(attributes))
-    return bool(AROUND_WORDS.search(MENTIONS.sub("", names)))
+    names = " ".join(m.strip("\"'") for m in NAMED.findall(attributes)).lower().split()
+    parts = [{part for part in re.split(r"[\W\d_]+", name) if part} for name in names]
+    return any(own & AROUND_WORDS and own <= AROUND_WORDS | BESIDE_WORDS for own in parts)
 
 
 def _place(tag: str, named_around: bool, outer: str, in_article: bool) -> str:
@@ -78,12 +79,13 @@ def text_lines(html: str) -> list[Line]:
     marks: list[int] = []
     open_elements: list[tuple[str, str, bool]] = []
     parts: list[str] = []
+    around = False  # whether the element that began the line is named as around the article
 
     def end_line() -> None:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append(Line(text, open_elements[-1][1] if open_elements else PLAIN))
+            lines.append(Line(text, AROUND if around else open_elements[-1][1] if open_elements else PLAIN))
             marks.append(sum(named for _, place, named in open_elements if place == MARKED))
 
     for match in MARKUP.finditer(html):
@@ -96,8 +98,10 @@ def text_lines(html: str) -> list[Line]:
             parts.append(" ")
         elif tag in BREAKS:
             end_line()
+            around = not end and _named_around(attributes)
         elif tag in HOLDERS:
             end_line()
+            around = False
             if not end:
                 outer = open_elements[-1][1] if open_elements else PLAIN
                 named = _named_around(attributes)

@@ -8,6 +8,7 @@ too.  The chunks are spliced at the first such place; where there is none, the o
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,11 +18,13 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripwire.llm.recursive_bpe import SPLIT
+from tripwire.llm.recursive_bpe import SPACE, SPLIT
 
 #: Characters of a chunk, and of its overlap with the next at first.
 CHUNK = 16_384
 OVERLAP = 256
+#: White space that is encoded by itself from this length on; the split pattern would go back through all of it.
+LONG_SPACE = 4_096
 
 
 def _byte_letters() -> dict[str, int]:
@@ -41,6 +44,8 @@ class Counter:
         ranks = {bytes(map(letters.__getitem__, token)): rank
                  for token, rank in content["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding("counter", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        self.long_spaces = re.compile(f"[{SPACE}]{{{LONG_SPACE},}}")
         self.lengths = np.zeros(self.encoding.max_token_value + 1, np.int64)
         for token, rank in ranks.items():
             self.lengths[rank] = len(token)
@@ -55,6 +60,15 @@ class Counter:
         return np.cumsum(self.lengths[self._encode(text)])
 
     def count(self, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
+        """Tokens of a text.  A run of white space is one piece, less its last character if anything follows."""
+        total = start = 0
+        for run in self.long_spaces.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            total += self._count(text[start:run.start()], chunk, overlap) + len(self.whole.encode_ordinary(text[run.start():end]))
+            start = end
+        return total + self._count(text[start:], chunk, overlap)
+
+    def _count(self, text: str, chunk: int, overlap: int) -> int:
         total = start = 0  # tokens before, and character at which the open chunk starts
         while len(text) - start > chunk + overlap:
             shared = overlap
