@@ -56,3 +56,11 @@ def test_rule_file_lines_are_covered_once(spark, medium):
     assert table.unionByName(rejects).count() == raw.count()
     assert table.unionByName(rejects).distinct().count() == raw.count()
     assert table.count() == table.select("rule_line").distinct().count()
+
+
+def test_filters_that_fail_on_a_row_are_rejected(spark):
+    filters = ["owner RLIKE '('", "owner = 'OMS' AND (name = 'a' OR owner RLIKE '[')", "columnNum BETWEEN 1 AND 3 AND owner RLIKE '^O(M|X)'",
+               "NOT (owner LIKE '%(%' OR IP = '(')", "regexp_count(owner, '*') > 1", "raise_error(owner) IS NULL"]
+    rules = load_rules(spark, rule_lines(spark, [{"filterInfo": text} for text in filters]))
+    assert [r["rule_id"] for r in rules.rows] == [3, 4]
+    assert all(r.error.startswith("filter ") for r in rules.rejects.collect())

@@ -8,6 +8,7 @@ range, for one point in time or a whole grid of them in the same job.
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from ..operators.baselines import baseline_history
 from ..operators.merges import Grid, Merged, hourly_grid, merge_cells
 from ..operators.store import CELL_COLUMNS, MEMBER_COLUMNS, current_cells, current_members, in_range, read_store, scan_cells, \
     write_store
+from ..session import materialize
+from ..sources.rules import STATS_TYPES
 from .inputs import Inputs
 
 STORE_UNITS = ("min", "hour", "day")
@@ -26,6 +29,8 @@ LOOKBACK_POINTS = ["2024-01-17 10:30:20", "2024-01-21 12:00:00", "2024-01-01 00:
 MERGE_GRID = ("2023-12-01 01:00:00", "2024-03-31 23:00:00")
 SERIES_GRID = ("2024-01-01 01:00:00", "2024-03-31 23:00:00")
 BASELINE_GRID = ("2024-01-01 00:00:00", "2024-03-31 23:00:00")
+#: The longest period that a baseline looks back to is the previous month, which starts at most 62 days before.
+BASELINE_SECONDS = 62 * 86_400
 LONG_RANGE_AS_OF = "2024-03-15 10:30:20"
 
 
@@ -188,11 +193,9 @@ merge_value_count = _merge("value_count")
 merge_group_count = _merge("group_count")
 
 
-def _baseline_pairs(inp: Inputs, m: Merged, grid: Grid) -> DataFrame:
-    current = merge_values(m, "baseline")
-    # The longest period looked back to is the previous month, which starts at most 62 days before.
-    stored = in_range(inp.table("rollup_cells"), *_grid_range(grid, 62 * 86_400))
-    history = baseline_history(current_cells(stored), inp.rules.table)
+def _baseline_pairs(inp: Inputs, current: DataFrame, cells: DataFrame) -> DataFrame:
+    """Recent averages (rule_id, as_of, final_value) beside the average of the period before, from current cells."""
+    history = baseline_history(cells, inp.rules.table)
     kinds = F.broadcast(inp.rules.table.where(F.col("stats_type") == "baseline").select("rule_id", "baseline_range"))
     prev_start, _ = previous_period(F.col("as_of"), F.col("baseline_range"))
     return current.join(kinds, "rule_id").withColumn("period_start", prev_start).join(
@@ -204,31 +207,41 @@ def baseline_from_rollups(spark: SparkSession, folder: str) -> DataFrame:
     """Recent and historical averages of baseline rules, both from stored partials, every hour."""
     inp = Inputs(spark, folder)
     grid = hourly_grid(*BASELINE_GRID)
-    return _baseline_pairs(inp, _merged(inp, ("baseline",), grid), grid)
+    stored = in_range(inp.table("rollup_cells"), *_grid_range(grid, BASELINE_SECONDS))
+    return _baseline_pairs(inp, merge_values(_merged(inp, ("baseline",), grid), "baseline"), current_cells(stored))
+
+
+def statistics(m: Merged, rules: list[dict]) -> DataFrame:
+    """(rule_id, as_of, group_key, final_value) of all rules: each row takes the merged value its rule asks for."""
+    of = lambda *types: [r["rule_id"] for r in rules if r["stats_type"] in types]
+    value = (F.when(F.col("rule_id").isin(of("count", "value_count")), F.coalesce("n", F.lit(0)).cast("double"))
+             .when(F.col("rule_id").isin(of("sum")) & (F.col("c_total") > 0), F.col("total"))
+             .when(F.col("rule_id").isin(of("avg", "baseline")) & (F.col("n_total") > 0), F.col("total") / F.col("n_total"))
+             .when(F.col("rule_id").isin(of("min")) & (F.col("n_lo") > 0), F.col("lo"))
+             .when(F.col("rule_id").isin(of("max")) & (F.col("n_hi") > 0), F.col("hi")))
+    plain = m.values.select("rule_id", "as_of", F.lit("[]").alias("group_key"), value.alias("final_value"))
+    parts = [plain.where(F.col("final_value").isNotNull()),
+             m.groups.where(F.col("rule_id").isin(of("group_count"))).select("rule_id", "as_of", "group_key", F.col("n").cast("double"))]
+    if m.distincts is not None:
+        parts.append(m.distincts.where(F.col("rule_id").isin(of("distinct"))).select(
+            "rule_id", "as_of", F.lit("[]"), F.col("distinct").cast("double")))
+    return reduce(DataFrame.union, parts)
 
 
 def long_range(inp: Inputs, grid: Grid) -> DataFrame:
-    """Every store-backed rule's statistic at every grid point, whether it fired, and its payload."""
-    all_types = ("count", "sum", "avg", "min", "max", "distinct", "value_count", "group_count", "baseline")
-    m = _merged(inp, all_types, grid, members=True)
-    frames = []
-    for t in all_types:
-        if not _store_rules(inp, t):
-            continue
-        if t == "group_count":
-            df = m.groups.where(F.col("rule_id").isin([r["rule_id"] for r in _store_rules(inp, t)])).select(
-                "rule_id", "as_of", "group_key", F.col("n").cast("double").alias("final_value"),
-                F.lit(None).cast("double").alias("baseline_value"))
-        elif t == "baseline":
-            df = _baseline_pairs(inp, m, grid).withColumn("group_key", F.lit("[]"))
-        else:
-            ids = [r["rule_id"] for r in _store_rules(inp, t)]
-            df = merge_values(m, t).where(F.col("rule_id").isin(ids)).withColumn("group_key", F.lit("[]")) \
-                .withColumn("baseline_value", F.lit(None).cast("double"))
-        frames.append(df.select("rule_id", "as_of", "group_key", "final_value", "baseline_value"))
-    stats = frames[0]
-    for f in frames[1:]:
-        stats = stats.unionByName(f)
+    """Every store-backed rule's statistic at every grid point, whether it fired, and its payload.
+
+    Each table of the store is read once, and its current values are kept for all statistics.
+    """
+    chosen = _store_rules(inp, *STATS_TYPES)
+    baselines = [r["rule_id"] for r in chosen if r["stats_type"] == "baseline"]
+    longest = max([r["range_seconds"] for r in chosen] or [0])
+    cells = materialize(current_cells(in_range(inp.table("rollup_cells"), *_grid_range(grid, max(longest, BASELINE_SECONDS if baselines else 0)))))
+    members = materialize(current_members(in_range(inp.table("rollup_members"), *_grid_range(grid, longest))))
+    stats = materialize(statistics(merge_cells(inp.spark, cells, members, chosen, grid), chosen))
+    is_baseline = F.col("rule_id").isin(baselines)
+    stats = stats.where(~is_baseline).withColumn("baseline_value", F.lit(None).cast("double")).unionByName(
+        _baseline_pairs(inp, stats.where(is_baseline), cells).withColumn("group_key", F.lit("[]")))
     rules = F.broadcast(inp.rules.table)
     joined = stats.join(rules, "rule_id").where(is_active(F.col("status"), F.col("validation_time"), F.col("as_of")))
     fired = F.when(F.col("stats_type") == "baseline",

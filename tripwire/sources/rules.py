@@ -12,13 +12,15 @@ a line, with a reason, instead of failing the job.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ..functions.predicates import is_blank, prepare_predicate
+from ..functions.predicates import has_boolean_connective, is_blank, mask_literals, prepare_predicate
 from ..functions.text import DECIMAL_TEXT, INTEGER_TEXT
 from .events import EVENT_SCHEMA
 
@@ -155,6 +157,55 @@ def filter_error(spark: SparkSession, text: str | None, probe: DataFrame | None
     return None
 
 
+def _conditions(text: str) -> list[list[str]]:
+    """The conditions that AND, OR and NOT combine; a row may skip some when the whole filter is evaluated.
+
+    Each comes in several forms, with fewer and fewer of the closing parentheses that may belong to the whole.
+    """
+    found, start = [], 0
+    for m in [*re.finditer(r"(?i)\b(?:AND|OR|NOT)\b", mask_literals(text)), None]:
+        forms = [text[start:m.start() if m else len(text)].strip().lstrip("( ")]
+        while forms[-1].endswith(")"):
+            forms.append(forms[-1][:-1].rstrip())
+        found.append(forms)
+        start = m.end() if m else start
+    return found
+
+
+def run_error(spark: SparkSession, texts: list[str]) -> dict[str, str]:
+    """Filters that Spark accepts but that fail when a row meets them, with the reason.
+
+    They are tried on a row with a value in every field: all together, and one by one only if that fails.
+    """
+    when = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    values = {"string": "1", "double": 1.0, "bigint": 1, "timestamp": when}
+    row = spark.createDataFrame([tuple(values[f.dataType.simpleString()] for f in EVENT_SCHEMA.fields)], EVENT_SCHEMA)
+
+    def analyzed(forms: list[str]) -> list[Column]:
+        for text in forms:
+            condition = F.expr(prepare_predicate(text, EVENT_SCHEMA))
+            try:
+                row.select(condition).schema
+            except Exception:  # no condition by itself, such as half of a BETWEEN
+                continue
+            return [condition]
+        return []
+
+    parts = {text: [c for forms in [[text], *(_conditions(text) if has_boolean_connective(text) else [])] for c in analyzed(forms)]
+             for text in texts if not is_blank(text)}
+
+    def error(conditions: list[Column]) -> str | None:
+        try:
+            row.select([c.alias(f"c{k}") for k, c in enumerate(conditions)]).collect()
+        except Exception as exc:  # whatever a filter raises rejects its rule, never the job
+            return f"filter fails: {str(exc).strip().splitlines()[0]}"
+        return None
+
+    if error([c for own in parts.values() for c in own]) is None:
+        return {}
+    return {text: found for text, own in parts.items() if (found := error(own))}
+
+
 @dataclass
 class RuleSet:
     """Valid rules as a DataFrame plus, since the rule file is small, as driver-side rows."""
@@ -173,6 +224,7 @@ def load_rules(spark: SparkSession, raw: DataFrame) -> RuleSet:
     candidates = [r.asDict() for r in lines.where(F.col("error").isNull()).select("rule_line", "filter_info").collect()]
     probe = spark.createDataFrame([], EVENT_SCHEMA)
     errors = {text: filter_error(spark, text, probe) for text in {r["filter_info"] for r in candidates}}
+    errors |= run_error(spark, [text for text, found in errors.items() if not found])
     bad = [(r["rule_line"], errors[r["filter_info"]]) for r in candidates if errors[r["filter_info"]]]
     bad_df = spark.createDataFrame(bad, "rule_line bigint, filter_error string")
     checked = (
