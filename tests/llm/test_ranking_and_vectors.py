@@ -79,12 +79,12 @@ def test_quality_of_texts_that_are_bad_in_part(spark):
             text = text[:at] + " ".join(f"{prose(draw, 1)}$$$" for _ in range(60)) + text[at:]
         rows.append((k, text, 1 - bad, "clash"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int, label string")
-    model = passage_attention.learn_quality(docs.where("doc_id < 250"))
+    model = passage_attention.learn_quality(docs, docs.where("doc_id < 250"))
     scored = docs.where("doc_id >= 250").select("quality", passage_attention.quality_score(F.col("text"), model).alias("score"))
     assert scored.where((F.col("score") >= 0.5).cast("int") == F.col("quality")).count() >= 145
     odd = spark.createDataFrame([(None,), ("",), ("x",), (" \n" * 50,), ("中文 ½ " * 3,), ("word " * 2_000_000,)], "text string")
     assert odd.select(passage_attention.quality_score(F.col("text"), model).alias("score")).where("score between 0 and 1").count() == 6
-    assert passage_attention.learn_quality(docs.where("quality = 1")) is None
+    assert passage_attention.learn_quality(docs, docs.where("quality = 1")) is None
     assert odd.select(passage_attention.quality_score(F.col("text"), None).alias("score")).distinct().collect() == [(0.5,)]
 
 

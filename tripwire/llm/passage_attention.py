@@ -145,23 +145,27 @@ def train(bags: list[np.ndarray], labels: np.ndarray) -> Model:
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [np.concatenate(list(describe(text.as_py()))).astype(np.float32).tobytes() for text in batch["text"]]
-        yield pa.RecordBatch.from_pydict({"passages": pa.array(rows, pa.binary()), "label": batch["label"]})
+        yield pa.RecordBatch.from_pydict({"id": batch["id"], "passages": pa.array(rows, pa.binary()), "label": batch["label"]})
 
 
-def learn_quality(docs: DataFrame, text: str = "text", label: str = "quality", sample_size: int = SAMPLE_SIZE) -> Model | None:
-    """Learn from documents labelled 1 (good) or 0; None when either label is missing.
+def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
+                  sample_size: int = SAMPLE_SIZE) -> Model | None:
+    """Learn from documents labelled 1 (good) or 0; None when no document has one of them.
 
-    Takes half of the sample from each label, the documents whose text has the smallest hash; rows without text or
-    label, and texts over SAMPLE_LENGTH characters, do not teach.  The sample is all that reaches the driver.
+    Takes half of the sample from each label, those whose id has the smallest hash, and sends these few to the documents;
+    so texts stay where they are, and no more than the sample reaches the driver.  Rows without id, text or label, and
+    texts over SAMPLE_LENGTH characters, do not teach; of rows that share an id, one does.
     """
-    usable = docs.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
-        F.col("label").isin(0, 1) & (F.length("text") <= SAMPLE_LENGTH))
-    by_hash = lambda value: usable.where(F.col("label") == value).orderBy(F.xxhash64("text"), "text").limit(sample_size // 2)
-    rows = by_hash(0).unionByName(by_hash(1)).mapInArrow(_described, "passages binary, label int").collect()
-    labels = np.array([row.label for row in rows], float)
-    if len(set(labels)) < 2:
+    known = labels.select(F.col(doc_id).cast("long").alias("id"), F.col(label).cast("int").alias("label")).where("id is not null")
+    by_hash = lambda value: known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(sample_size // 2)
+    sample = F.broadcast(by_hash(0).unionByName(by_hash(1)))
+    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where(F.length("text") <= SAMPLE_LENGTH)
+    chosen = texts.join(sample, "id").groupBy("id").agg(F.min(F.struct("text", "label")).alias("row")).select("id", "row.*")
+    rows = sorted(chosen.mapInArrow(_described, "id long, passages binary, label int").collect())
+    found = np.array([row.label for row in rows], float)
+    if len(set(found)) < 2:
         return None
-    return train([np.frombuffer(row.passages, np.float32).reshape(-1, WIDTH).astype(float) for row in rows], labels)
+    return train([np.frombuffer(row.passages, np.float32).reshape(-1, WIDTH).astype(float) for row in rows], found)
 
 
 def quality_score(text: Column, model: Model | None) -> Column:

@@ -64,7 +64,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 def training_labels(docs: DataFrame) -> DataFrame:
-    """The documents whose language label may teach; the third with remainder 1 is held out to measure accuracy."""
+    """The rows whose label may teach; the third with remainder 1 is held out to measure accuracy."""
     return docs.where(~is_held_out())
 
 
@@ -124,8 +124,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learned quality of each document."""
-    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels").select("doc_id", "quality")
-    model = passage_attention.learn_quality(training_labels(docs).select("doc_id", "text").join(labels, "doc_id"))
+    docs = read_table(spark, folder, "documents")
+    model = passage_attention.learn_quality(docs, training_labels(read_table(spark, folder, "labels")))
     scored = docs.select("doc_id", is_held_out().alias("held_out"), passage_attention.quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
