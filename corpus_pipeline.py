@@ -44,7 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text."""
+    """Token ids of each document, and whether they decode to its text.  Texts go to the encoder in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     ranks = queries.tokenizer_file("byte_bpe_50k.tiktoken")
     coded = docs.select("doc_id", "source", "text", recursive_bpe.round_trip(F.col("text"), ranks).alias("coded"))
     same = F.col("coded.bytes") == F.coalesce("text", F.lit("")).cast("binary")
