@@ -46,6 +46,12 @@ def compact_days(inp: Inputs, cells_store: str, members_store: str, end_day: str
         purge_days(inp.spark, store, schema, first)
 
 
+def day_cells(stored: DataFrame) -> DataFrame:
+    """Daily totals in the form of minute cells that lie at the start of their day; ``n`` fits the total where there is one."""
+    return stored.select("rule_id", F.col("day").cast("timestamp").alias("bucket"), "group_key",
+                         F.when(F.col("total").isNotNull(), F.col("measured")).otherwise(F.col("n")).alias("n"), "total", "lo", "hi", "day")
+
+
 def span_statistics(inp: Inputs, cells: DataFrame, members: DataFrame, first_day: date, days: int, spans: Sequence[int]) -> DataFrame:
     """(rule_id, last_day, span_days, group_key, final_value) of every rule over all spans of whole days.
 
@@ -73,9 +79,7 @@ def compacted_trends(spark: SparkSession, folder: str, end_day: str = COMPACTION
     inp = Inputs(spark, folder)
     store = store or job_folder(spark, "compacted_trends")
     compact_days(inp, f"{store}/cells", f"{store}/members", end_day, retention_days)
-    start = F.col("day").cast("timestamp").alias("bucket")
-    cells = folder_table(spark, f"{store}/cells", DAY_CELLS).select(
-        "rule_id", "group_key", start, F.when(F.col("total").isNotNull(), F.col("measured")).otherwise(F.col("n")).alias("n"), "total", "lo", "hi")
-    members = folder_table(spark, f"{store}/members", DAY_MEMBERS).select("rule_id", "member", start)
+    cells = day_cells(folder_table(spark, f"{store}/cells", DAY_CELLS))
+    members = folder_table(spark, f"{store}/members", DAY_MEMBERS).select("rule_id", "member", F.col("day").cast("timestamp").alias("bucket"))
     first = date.fromisoformat(end_day) - timedelta(days=retention_days)
     return span_statistics(inp, cells, members, first, retention_days, spans)
