@@ -99,15 +99,17 @@ def _near_copies(lines: DataFrame, texts: DataFrame) -> DataFrame:
 
 def frequent_lines(texts: DataFrame, max_documents: float) -> DataFrame:
     """(document, key) of each line that more than ``max_documents`` documents hold, near-copies counted once."""
+    # Joined on a computed key, counts are shuffled apart from their aggregation, so Spark can split a very common line.
+    at = F.bitwise_not("key").alias("at")
     lines = texts.select("document", F.explode(F.array_distinct("lines.key")).alias("key"))
     holders = lines.groupBy("key").agg(F.count("*").alias("n"), F.min("document").alias("first")).where("n > 1")
-    shared = materialize(lines.join(holders, "key"))
+    shared = materialize(lines.select("*", at).join(holders.select(at, "n", "first"), "at").drop("at"))
     often = shared.where(F.col("n") > max_documents)
     compared = shared.join(often.select("document").distinct(), "document", "left_semi")
     counted = often.join(_near_copies(compared, texts), "document", "left").select(
         "key", F.coalesce("original", "document").alias("original")).distinct()
-    frequent = counted.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("key")
-    return often.select("document", "key").join(frequent, "key")
+    frequent = counted.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select(at)
+    return often.select("document", "key", at).join(frequent, "at").drop("at")
 
 
 def judge_lines(docs: DataFrame, text: str = "text", host: str = "source", max_documents: float = 20.0,
