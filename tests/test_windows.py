@@ -7,6 +7,7 @@ import pytest
 
 from tests.helpers import events, rule_lines
 from tripwire.operators.stats import statistic, tumbling_windows, window_stats
+from tripwire.operators.windows import counted_ranges, crossing_windows, explode_ranges
 from tripwire.sources.rules import load_rules
 
 MIN = 60_000
@@ -137,3 +138,25 @@ def test_tumbling_windows_partition_events(spark):
             want[(1, e["t"] // (20 * MIN) * 20 * MIN)] += 1
         want[(8, e["t"] // 30_000 * 30_000)] += 1
     assert got == dict(want)
+
+
+def test_late_slots_are_combined_before_their_windows_are_listed(spark):
+    day = 1440
+    rows = [(1, minute * MIN, (day + 10) * MIN, day * MIN, MIN, 1) for minute in range(1000, 1200)]
+    slots = spark.createDataFrame(rows, "rule_id bigint, _u bigint, _a bigint, _W bigint, _L bigint, cnt bigint")
+    listed = crossing_windows(slots, slots.select("rule_id", "_L"), ["rule_id"], {"cnt": "sum"}).collect()
+    assert len(listed) < 12 * day  # not 200 times the windows of each
+    found = defaultdict(int)
+    for r in listed:
+        found[r["_k"]] += r["cnt"]
+    assert found == {k: sum(minute >= k for minute in range(1000, 1200)) for k in range(11, 1200)}
+
+
+def test_group_counts_are_found_by_range(spark):
+    day = 1440
+    rows = [(1, "a", minute * MIN, day * MIN, MIN, 2) for minute in (1500, 1500, 1700)]
+    slots = spark.createDataFrame(rows, "rule_id bigint, group_key string, _u bigint, _W bigint, _L bigint, cnt bigint")
+    ranges = counted_ranges(slots, ["rule_id", "group_key"], "cnt")
+    assert ranges.count() <= 6
+    found = {r["_k"]: r["cnt"] for r in explode_ranges(ranges, ["rule_id", "group_key", "cnt"]).collect()}
+    assert found == {k: 4 * (k <= 1500) + 2 * (k > 1700 - day) - 4 * (k <= 1500 - day) for k in range(61, 1701)}
