@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.helpers import rule_lines
 from tripwire.functions.periods import lookback_end, lookback_start, previous_period
 from tripwire.functions.text import number_text
-from tripwire.operators.alerts import band_section, compare, is_active, with_payload
+from tripwire.operators.alerts import band_section, compare, is_active, payload_column, rule_texts, with_payload
 from tripwire.sources.rules import load_rules
 
 
@@ -87,3 +87,14 @@ def test_lookback_spans_current_minute(spark):
     t = F.lit("2024-01-17 10:30:20").cast("timestamp")
     row = spark.range(1).select(lookback_start(t, F.lit(300)).cast("string"), lookback_end(t).cast("string")).first()
     assert (row[0], row[1]) == ("2024-01-17 10:25:00", "2024-01-17 10:31:00")
+
+
+def test_texts_of_a_rule_are_made_once_for_all_its_messages(spark):
+    table = load_rules(spark, rule_lines(spark, [{"threshold": "10"}, {"statsType": "avg", "statsField": "columnNum"}])).table
+    alerts = spark.createDataFrame([(1, "[]", 78.0, None), (2, "[]", 1.5, None)],
+                                   "rule_id bigint, group_key string, final_value double, baseline_value double")
+    at = F.lit("2024-01-17 10:31:00").cast("timestamp")
+    own = table.select("rule_id", "alert_type", rule_texts().alias("texts"))
+    once = alerts.join(own, "rule_id").select("rule_id", payload_column(at, F.col("texts")).alias("payload"))
+    each = alerts.join(table, "rule_id").select("rule_id", payload_column(at).alias("payload"))
+    assert sorted(once.collect()) == sorted(each.collect())
