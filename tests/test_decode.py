@@ -6,6 +6,7 @@ from tests.helpers import records
 from tripwire.plans.evaluation import decode_events, decode_rejects
 from tripwire.sources.events import decode_events as decode
 from tripwire.sources.events import decode_rejects as rejects
+from tripwire.sources.events import stored_events, stored_form
 
 
 def test_decoding_and_rejects(spark):
@@ -59,3 +60,10 @@ def test_flatten_changes_round_trip(spark, small):
         F.array_sort(F.collect_list(F.struct("image_no", "m"))), lambda x: x["m"]), ","), F.lit("]")).alias("j"))
     original = ev.where(F.col("images") != "[]").select("msg_id", F.col("images").alias("j"))
     assert rebuilt.exceptAll(original).count() == 0 and original.exceptAll(rebuilt).count() == 0
+
+
+def test_stored_events_read_back_as_decoded(spark):
+    raw = records(spark, [{"createdTime": "1705487420000", "afterColumnList": [{"b": "1", "a": "2"}]}, {"createdTime": "1705487420001"}, "heartbeat"])
+    stored = stored_form(raw)
+    assert stored.orderBy("msg_id").first()["images"].index("b") < 5  # as received, fields not sorted yet
+    assert sorted(stored_events(stored).collect()) == sorted(decode(raw).collect())
